@@ -37,9 +37,13 @@ def warehouse_root(spark: SparkSession) -> str:
     machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        sc.setCheckpointDir(root)
+        return (sc.getCheckpointDir() or root).rstrip("/")
     if sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="vitalspark-")
         sc.setCheckpointDir(root)
