@@ -90,9 +90,11 @@ def top_cost_band_amount(ranking: DataFrame, pct: float = 10.0) -> DataFrame:
 def top_member_cost_share(ranking: DataFrame, percents: Sequence[int] = (5, 10)) -> DataFrame:
     """Share of spend from the costliest p percent of ranked members, ties at the cut included.
 
-    The cut is ceil(p × n / 100) ranks, done in integer arithmetic so that, for
+    The ranking is checkpointed first, since both the member count and the
+    shares read it. The cut is ceil(p × n / 100) ranks, done in integer arithmetic so that, for
     example, 10% of 30 members is exactly 3.
     """
+    ranking = ranking.checkpoint()
     n = ranking.count()
     cuts = {p: (p * n + 99) // 100 for p in percents}
     aggs = [F.sum("total_approved").alias("_all")]

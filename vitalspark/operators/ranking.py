@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rounding import round_ratio
+from ..session import warehouse_root
 
 DEFAULT_BUCKETS = 64
 
@@ -21,8 +22,12 @@ DEFAULT_BUCKETS = 64
 def rank_descending(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``cost_rank`` (1 + rows with a larger value), ``cum_value`` (sum of values at least this one) and ``grand_total``.
 
-    Rows with a null value are ranked after all others.
+    Rows with a null value are ranked after all others. The input is
+    checkpointed once (to the session's checkpoint folder), because it feeds
+    both the quantile sample and the final join.
     """
+    warehouse_root(df.sparkSession)
+    df = df.checkpoint()
     values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
     as_double = F.col(value).cast("double")
     probs = [i / buckets for i in range(1, buckets)]
