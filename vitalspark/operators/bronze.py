@@ -34,13 +34,13 @@ def row_hash(spec: FeedSpec) -> Column:
 def bronze_rows(feed: DataFrame, spec: FeedSpec, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
     """One row per distinct (file, normalised content): lineage, ``row_hash`` and the values.
 
-    The grouping is a hash aggregate with a map-side partial step, so a file
-    delivered many times, or one huge file, collapses before the shuffle.
+    The content columns are grouping keys and only ``min(line_no)`` is
+    aggregated, so Spark plans a hash aggregate with a map-side partial step:
+    a file delivered many times, or one huge file, collapses before the shuffle.
     """
     hashed = normalize_feed(feed, spec, null_words).withColumn("row_hash", row_hash(spec))
-    return hashed.groupBy("batch_date", "source_file", "row_hash").agg(
+    return hashed.groupBy("batch_date", "source_file", "row_hash", *spec.columns).agg(
         F.min("line_no").alias("line_no"),
-        *[F.any_value(c).alias(c) for c in spec.columns],
     ).select("batch_date", "source_file", "line_no", "row_hash", *spec.columns)
 
 
