@@ -70,3 +70,13 @@ def test_failed_gate_stops_before_gold_but_keeps_silver(spark):
     assert BatchJob(spark, tables).silver_table("claims").count() == 10
     quarantined = spark.read.parquet(tables.audit("quarantine"))
     assert quarantined.filter(F.col("entity") == "claim").count() == 2
+
+
+def test_older_failed_batch_fails_run_but_gold_is_built(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    feeds = _feeds(spark)
+    bad = feed_frame(spark, CLAIMS, [{**CLAIM, "claim_id": f"X{i}", "claim_status": "??", "batch_date": D1, "line_no": 200 + i} for i in range(3)])
+    feeds["claims"] = feeds["claims"].unionByName(bad)
+    result = BatchJob(spark, tables).run(feeds)
+    assert result.status == "FAILED" and "claims 2025-01-01" in result.error
+    assert any(s["step_name"] == "gold_fact_claims" for s in result.steps)

@@ -31,17 +31,23 @@ def row_hash(spec: FeedSpec) -> Column:
     return named_content_hash(["source_file", *spec.columns])
 
 
-def bronze_rows(feed: DataFrame, spec: FeedSpec, null_words: tuple[str, ...] = NULL_WORDS) -> DataFrame:
-    """One row per distinct (file, normalised content): lineage, ``row_hash`` and the values.
+def bronze_rows(feed: DataFrame, spec: FeedSpec, null_words: tuple[str, ...] = NULL_WORDS, with_hash: bool = False) -> DataFrame:
+    """One row per distinct (file, normalised content): lineage and the values.
 
     The content columns are grouping keys and only ``min(line_no)`` is
     aggregated, so Spark plans a hash aggregate with a map-side partial step:
     a file delivered many times, or one huge file, collapses before the shuffle.
+    Grouping by content makes the hash unnecessary for deduplication, so
+    ``row_hash`` is only added (``with_hash``) where Bronze is stored, after the
+    shuffle, where it is computed once per distinct line and in parallel.
     """
-    hashed = normalize_feed(feed, spec, null_words).withColumn("row_hash", row_hash(spec))
-    return hashed.groupBy("batch_date", "source_file", "row_hash", *spec.columns).agg(
+    rows = normalize_feed(feed, spec, null_words).groupBy("batch_date", "source_file", *spec.columns).agg(
         F.min("line_no").alias("line_no"),
-    ).select("batch_date", "source_file", "line_no", "row_hash", *spec.columns)
+    )
+    if with_hash:
+        rows = rows.withColumn("row_hash", row_hash(spec))
+        return rows.select("batch_date", "source_file", "line_no", "row_hash", *spec.columns)
+    return rows.select("batch_date", "source_file", "line_no", *spec.columns)
 
 
 def payload(spec: FeedSpec) -> Column:

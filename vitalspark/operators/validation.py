@@ -82,7 +82,10 @@ def validate(df: DataFrame, contract: Contract) -> DataFrame:
         *[errors[n].alias(f"_err_{n}") for n in names],
     )
     err = {n: F.col(f"_err_{n}") for n in names}
-    failed = F.filter(F.array(*[F.when(err[n].isNotNull(), F.lit(n)) for n in names]), lambda x: x.isNotNull())
+    # Field names hold no commas; concat_ws skips nulls, and split keeps the
+    # list in field order, all in generated code.
+    listed = F.concat_ws(",", *[F.when(err[n].isNotNull(), F.lit(n)) for n in names])
+    failed = F.when(listed == "", F.array().cast("array<string>")).otherwise(F.split(listed, ","))
     reasons = F.concat_ws("; ", *[F.when(err[n].isNotNull(), reason_text(n, err[n])) for n in names])
     return staged.select(
         *[F.col(c) for c in others],

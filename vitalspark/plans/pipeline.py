@@ -6,7 +6,10 @@ versioned tables (``sources.tables``), rewritten by each run that changes them.
 
 A run may cover one batch (the daily case) or many (a backfill). Either way
 every step is one set-based Spark job over all of the run's batches, and the
-audit rows are still written per batch and step. Step durations are measured
+audit rows are still written per batch and step. Valid rows of every batch
+reach Silver; a batch above the rejection threshold fails the run, and Gold is
+rebuilt from all of Silver unless the newest batch failed, which is where a
+sequence of daily runs would end. Step durations are measured
 per step and split across the run's batches in proportion to their input rows.
 """
 
@@ -35,6 +38,7 @@ from ..sources.tables import read_latest, write_version
 PIPELINE_NAME = "member_claims_etl"
 GATE_THRESHOLD = 0.10
 CHUNK_ROWS = 50_000
+MAX_LISTED = 20  # failing batches named in a run's error message
 
 STEP_SCHEMA = T.StructType(
     [
@@ -118,7 +122,7 @@ def load_bronze(
     ingested_at = ingested_at or dt.datetime.now(dt.timezone.utc)
     batches = [r[0] for r in feed.select("batch_date").distinct().collect()]
     existing = read_bronze(spark, tables, spec, batches)
-    candidates = bronze_rows(feed, spec)
+    candidates = bronze_rows(feed, spec, with_hash=True)
     fresh = envelope(new_rows(candidates, existing), spec, run_id, F.lit(ingested_at).cast("timestamp"))
     # Rebalance by the partition column: adaptive execution then writes evenly
     # sized files per batch and splits a very large batch over several tasks.
@@ -251,13 +255,18 @@ class BatchJob:
                 gate_rows += [(r["batch_date"], name, r["rows_in"], r["rows_rejected"]) for r in rows]
                 checked.unpersist()
 
-            failed = [
-                (b, e, rej / max(n, 1)) for b, e, n, rej in gate_rows if rej / max(n, 1) > self.gate
-            ]
+            failed = sorted(
+                ((b, e, rej / max(n, 1)) for b, e, n, rej in gate_rows if rej / max(n, 1) > self.gate), reverse=True
+            )
             if failed:
                 status = "FAILED"
-                error = "; ".join(f"quality gate: {e} {b} rejected {rate:.1%}" for b, e, rate in failed)
-            else:
+                shown = "; ".join(f"{e} {b} rejected {rate:.1%}" for b, e, rate in failed[:MAX_LISTED])
+                more = f" and {len(failed) - MAX_LISTED} more" if len(failed) > MAX_LISTED else ""
+                error = f"quality gate failed for {len(failed)} batch and entity pairs: {shown}{more}"
+            # A run over many batches ends as the daily runs it replaces would:
+            # Gold is rebuilt from all of Silver unless the newest batch failed.
+            newest = all_batches[-1] if all_batches else None
+            if newest is not None and not any(b == newest for b, _, _ in failed):
                 steps += self._build_gold(run_id, all_batches)
         except Exception as exc:  # recorded in the run log, then raised
             status, error = "FAILED", f"{type(exc).__name__}: {exc}"

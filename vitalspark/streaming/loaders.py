@@ -72,7 +72,7 @@ def start_bronze_stream(stream: DataFrame, spec: FeedSpec, tables: Tables, check
 
 
 def _validated(batch: DataFrame, spec: FeedSpec) -> DataFrame:
-    rows = bronze_rows(batch, spec).drop("row_hash")
+    rows = bronze_rows(batch, spec)
     if spec is ENCOUNTERS:
         rows = encounter_preclean(rows)
     return validate(rows, CONTRACTS[spec.entities])
