@@ -192,3 +192,35 @@ def orphan_claims(fact_claims: DataFrame, dim_patient: DataFrame) -> DataFrame:
     return fact_claims.join(dim_patient.select("patient_id"), "patient_id", "left_anti").select(
         "claim_id", "patient_id", "claim_date", "approved_amount"
     )
+
+
+def claim_lag_triangle(fact_claims: DataFrame, first_arrival: DataFrame) -> DataFrame:
+    """Claims by incurred month and reporting lag, with cumulative completion.
+
+    ``first_arrival`` holds, per claim_id, the batch date of its first valid
+    row. The lag is whole calendar months from the claim's month to that
+    batch's month. Per incurred month: claims first reported at each lag, their
+    approved amount, the cumulative count up to that lag and its share of the
+    month's claims. Each month has at most a few dozen lags, so the cumulative
+    window per month is small.
+    """
+    incurred = month_start("claim_date")
+    lag = (
+        (F.year("first_batch") - F.year("claim_date")) * 12 + (F.month("first_batch") - F.month("claim_date"))
+    ).cast("int")
+    cells = (
+        fact_claims.join(first_arrival, "claim_id")
+        .groupBy(incurred.alias("incurred_month"), lag.alias("lag_months"))
+        .agg(F.count(F.lit(1)).alias("claims"), F.sum("approved_amount").cast(TOTAL).alias("approved_amount"))
+    )
+    upto = Window.partitionBy("incurred_month").orderBy("lag_months").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    month = Window.partitionBy("incurred_month")
+    out = cells.withColumn("cumulative_claims", F.sum("claims").over(upto)).withColumn("_month_claims", F.sum("claims").over(month))
+    return out.select(
+        "incurred_month",
+        "lag_months",
+        "claims",
+        "approved_amount",
+        "cumulative_claims",
+        round_ratio(F.col("cumulative_claims") * 100, F.col("_month_claims"), 1, result_type="decimal(4,1)").alias("completion_pct"),
+    )

@@ -238,6 +238,12 @@ def top_condition_cost_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_condition_cost_share(_wh(spark, folder).fact_claims)
 
 
+def claim_lag_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per incurred month and months until first reported, with completion."""
+    wh = _wh(spark, folder)
+    return analytics.claim_lag_triangle(wh.fact_claims, wh.claim_first_arrival())
+
+
 # Measures --------------------------------------------------------------------
 
 

@@ -69,6 +69,10 @@ class Warehouse:
             *SILVER_CLAIM_COLUMNS[:-1], batch_run_time("batch_date").alias("updated_at")
         )
 
+    def claim_first_arrival(self) -> DataFrame:
+        """Per claim id, the batch date of its first valid row."""
+        return self.valid("claims").groupBy("claim_id").agg(F.min("batch_date").alias("first_batch"))
+
     def silver_encounters_rows(self) -> DataFrame:
         rows = self.valid("encounters").select(
             *ARRIVAL,
