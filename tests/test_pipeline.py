@@ -17,6 +17,7 @@ D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
 
 
 def _feeds(spark, bad_claims: int = 0):
+    # Made-up feeds; the "??" statuses are deliberately invalid.
     patients = [{**PATIENT, "batch_date": D1}, {**PATIENT, "plan_type": "ppo", "batch_date": D2}]
     claims = [{**CLAIM, "claim_id": f"C{i}", "batch_date": D1, "line_no": i + 1} for i in range(10)]
     claims += [{**CLAIM, "claim_id": f"C{i}", "claim_status": "DENIED", "batch_date": D2, "line_no": i + 1} for i in range(5)]

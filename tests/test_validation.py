@@ -20,6 +20,7 @@ from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 from .helpers import feed_frame
 
 BATCH = dt.date(2025, 1, 1)
+# Made-up records for the tests; the broken values used below are deliberate.
 PATIENT = dict(
     patient_id="PAT-1",
     first_name="Jane",

@@ -12,6 +12,8 @@ nothing, which makes the tables exactly-once across restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,7 @@ from ..operators.merge import ARRIVAL, history_merge, upsert
 from ..operators.validation import validate
 from ..plans.pipeline import Tables, load_bronze, quarantine_rows
 from ..schemas import ENCOUNTERS, PATIENT_TRACKED, PATIENTS, FeedSpec
-from ..sources.tables import read_latest, write_version
+from ..sources.tables import has_committed, read_latest, write_version
 
 
 def feed_schema(spec: FeedSpec) -> T.StructType:
@@ -79,10 +81,14 @@ def _validated(batch: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def _quarantine(checked: DataFrame, spec: FeedSpec, tables: Tables, batch_id: int) -> None:
-    # One folder per micro-batch, overwritten on replay, so quarantine is exactly-once too.
-    at = __import__("datetime").datetime.now(__import__("datetime").timezone.utc)
+    """Append a micro-batch's rejected rows once: a replay finds the committed folder and skips."""
+    folder = f"{tables.audit('quarantine')}/{spec.entities}"
+    prefix = f"micro_batch={batch_id:08d}-"
+    if has_committed(checked.sparkSession, folder, prefix):
+        return
+    at = dt.datetime.now(dt.timezone.utc)
     rows = quarantine_rows(checked, spec, f"stream-{spec.entities}-{batch_id}", at).drop("batch_date")
-    rows.write.mode("overwrite").parquet(f"{tables.audit('quarantine')}/{spec.entities}/micro_batch={batch_id}")
+    rows.write.mode("errorifexists").parquet(f"{folder}/{prefix}{uuid.uuid4().hex[:8]}")
 
 
 def start_upsert_stream(stream: DataFrame, spec: FeedSpec, tables: Tables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
