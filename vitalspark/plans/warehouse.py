@@ -24,7 +24,7 @@ from ..operators.dedup import keep_last
 from ..operators.merge import ARRIVAL, history_merge
 from ..operators.validation import validate
 from ..schemas import CLAIMS, ENCOUNTERS, FEEDS, PATIENT_TRACKED, PATIENTS, SILVER_CLAIM_COLUMNS, SILVER_ENCOUNTER_COLUMNS
-from ..sources.feeds import read_table
+from ..sources.feeds import LazyTables
 
 
 class Warehouse:
@@ -37,7 +37,7 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Warehouse":
-        feeds = {name: read_table(spark, folder, spec.table) for name, spec in FEEDS.items()}
+        feeds = LazyTables(spark, folder, {name: spec.table for name, spec in FEEDS.items()})
         return cls(spark, feeds, **kw)
 
     # Bronze and validation -------------------------------------------------
