@@ -81,3 +81,42 @@ def test_older_failed_batch_fails_run_but_gold_is_built(spark):
     result = BatchJob(spark, tables).run(feeds)
     assert result.status == "FAILED" and "claims 2025-01-01" in result.error
     assert any(s["step_name"] == "gold_fact_claims" for s in result.steps)
+
+
+def _write_csv(root, rel, header, rows):
+    import csv
+    import os
+
+    path = os.path.join(root, rel)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        w = csv.writer(f)
+        w.writerow(header)
+        w.writerows(rows)
+
+
+def test_landing_run_end_to_end(spark):
+    # Made-up landing files for two batches; one expected file is missing in the first run.
+    root = tempfile.mkdtemp(prefix="landing-")
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    p = PATIENT
+    for day, plan in ((D1, "HMO"), (D2, "PPO")):
+        _write_csv(root, f"landing/{day}/patients_s.csv", list(PATIENTS.columns), [[p[c] if c != "plan_type" else plan for c in PATIENTS.columns]])
+        _write_csv(root, f"landing/{day}/claims_s.csv", list(CLAIMS.columns), [[CLAIM[c] for c in CLAIMS.columns]])
+        _write_csv(root, f"landing/{day}/encounters_s.csv", list(ENCOUNTERS.columns), [[ENCOUNTER[c] for c in ENCOUNTERS.columns]])
+    expected = [f"landing/{d}/{e}_s.csv" for d in (D1, D2) for e in ("patients", "claims", "encounters")]
+    job = BatchJob(spark, tables)
+
+    first = job.run_landing(root, [*expected, "landing/2025-01-02/claims_late.csv"])
+    assert first.status == "FAILED" and "MISSING" in first.error
+    assert not any(s["step_name"].startswith("silver_") for s in first.steps)
+
+    second = job.run_landing(root, expected)
+    assert second.status == "SUCCESS"
+    assert {s["step_name"] for s in second.steps} >= {"silver_patients", "gold_dim_patient", "gold_fact_claims"}
+    extract = [s for s in second.steps if s["step_name"].startswith("extract_bronze_")]
+    assert sum(s["rows_out"] for s in extract) == 0  # the first run already stored these lines
+    history = job.silver_table("patients").orderBy("effective_from").collect()
+    assert [r.plan_type for r in history] == ["HMO", "PPO"]
+    log = spark.read.parquet(tables.audit("file_log"))
+    assert log.filter(F.col("status") == "MISSING").count() == 1

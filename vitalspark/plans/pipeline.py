@@ -237,37 +237,7 @@ class BatchJob:
                 steps += self._step_rows(run_id, f"extract_bronze_{name}", per_batch, t0)
             files = file_stats[0].unionByName(file_stats[1]).unionByName(file_stats[2])
 
-            gate_rows = []
-            for name, spec in FEEDS.items():
-                t0 = time.monotonic()
-                checked = validated_batch(spark, self.tables, spec, all_batches).persist()
-                quarantine_rows(checked, spec, run_id, dt.datetime.now(dt.timezone.utc)).drop("batch_date").write.mode(
-                    "append"
-                ).parquet(self.tables.audit("quarantine"))
-                valid = checked.filter("is_valid")
-                out_per_batch = self._merge_silver(name, valid)
-                counts = checked.groupBy("batch_date").agg(
-                    F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("is_valid")).alias("rows_rejected")
-                )
-                per_batch = counts.join(out_per_batch, "batch_date", "left").fillna(0, ["rows_out"])
-                rows = self._step_rows(run_id, f"silver_{name}", per_batch, t0)
-                steps += rows
-                gate_rows += [(r["batch_date"], name, r["rows_in"], r["rows_rejected"]) for r in rows]
-                checked.unpersist()
-
-            failed = sorted(
-                ((b, e, rej / max(n, 1)) for b, e, n, rej in gate_rows if rej / max(n, 1) > self.gate), reverse=True
-            )
-            if failed:
-                status = "FAILED"
-                shown = "; ".join(f"{e} {b} rejected {rate:.1%}" for b, e, rate in failed[:MAX_LISTED])
-                more = f" and {len(failed) - MAX_LISTED} more" if len(failed) > MAX_LISTED else ""
-                error = f"quality gate failed for {len(failed)} batch and entity pairs: {shown}{more}"
-            # A run over many batches ends as the daily runs it replaces would:
-            # Gold is rebuilt from all of Silver unless the newest batch failed.
-            newest = all_batches[-1] if all_batches else None
-            if newest is not None and not any(b == newest for b, _, _ in failed):
-                steps += self._build_gold(run_id, all_batches)
+            status, error = self._silver_and_gold(run_id, all_batches, steps)
         except Exception as exc:  # recorded in the run log, then raised
             status, error = "FAILED", f"{type(exc).__name__}: {exc}"
             self._append(steps, STEP_SCHEMA, "step_log")
@@ -277,6 +247,86 @@ class BatchJob:
         self._finish(run_id, label, started_at, status, error)
         return RunResult(run_id, status, error, steps, files)
 
+    def run_landing(self, root: str, expected: Sequence[str], run_id: str | None = None) -> RunResult:
+        """The daily job from landing CSV files: ingest, then Silver, the gate and Gold.
+
+        Every expected file is ingested all-or-nothing and logged. If any file is
+        missing or failed, the run fails before validation; the good files'
+        rows stay in Bronze, and a later run picks their batches up again.
+        """
+        spark = self.spark
+        run_id = run_id or str(uuid.uuid4())
+        started_at = dt.datetime.now(dt.timezone.utc)
+        import re
+
+        dates = sorted({dt.date.fromisoformat(m.group(1)) for p in expected if (m := re.search(_BATCH_PATTERN, p))})
+        label = dates[-1] if dates else dt.date.today()
+        self._append([dict(run_id=run_id, pipeline_name=PIPELINE_NAME, batch_date=label, status="RUNNING", started_at=started_at, finished_at=None, error_message=None)], RUN_SCHEMA, "run_log")
+        steps: list[dict] = []
+        try:
+            t0 = time.monotonic()
+            log = ingest_landing(spark, root, expected, self.tables, run_id)
+            log = spark.createDataFrame(log.collect(), log.schema).withColumn(
+                "batch_date", F.to_date(F.regexp_extract("source_file", _BATCH_PATTERN, 1))
+            )
+            for name in FEEDS:
+                per_batch = log.filter(F.col("entity") == name).groupBy("batch_date").agg(
+                    F.coalesce(F.sum("rows_read"), F.lit(0)).alias("rows_in"),
+                    F.coalesce(F.sum("rows_inserted"), F.lit(0)).alias("rows_out"),
+                    F.lit(0).alias("rows_rejected"),
+                )
+                steps += self._step_rows(run_id, f"extract_bronze_{name}", per_batch, t0)
+            bad = [(r.source_file, r.status) for r in log.filter(F.col("status") != "SUCCESS").collect()]
+            if bad:
+                shown = "; ".join(f"{f} {st}" for f, st in bad[:MAX_LISTED])
+                status, error = "FAILED", f"{len(bad)} landing files not loaded: {shown}"
+            else:
+                status, error = self._silver_and_gold(run_id, dates, steps)
+        except Exception as exc:  # recorded in the run log, then raised
+            self._append(steps, STEP_SCHEMA, "step_log")
+            self._finish(run_id, label, started_at, "FAILED", f"{type(exc).__name__}: {exc}")
+            raise
+        self._append(steps, STEP_SCHEMA, "step_log")
+        self._finish(run_id, label, started_at, status, error)
+        return RunResult(run_id, status, error, steps, log)
+
+    def _silver_and_gold(self, run_id: str, all_batches: list[dt.date], steps: list[dict]) -> tuple[str, str | None]:
+        """Validate, quarantine and merge the batches into Silver, apply the gate, then rebuild Gold."""
+        spark = self.spark
+        status, error = "SUCCESS", None
+        gate_rows = []
+        for name, spec in FEEDS.items():
+            t0 = time.monotonic()
+            checked = validated_batch(spark, self.tables, spec, all_batches).persist()
+            quarantine_rows(checked, spec, run_id, dt.datetime.now(dt.timezone.utc)).drop("batch_date").write.mode(
+                "append"
+            ).parquet(self.tables.audit("quarantine"))
+            valid = checked.filter("is_valid")
+            out_per_batch = self._merge_silver(name, valid)
+            counts = checked.groupBy("batch_date").agg(
+                F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("is_valid")).alias("rows_rejected")
+            )
+            per_batch = counts.join(out_per_batch, "batch_date", "left").fillna(0, ["rows_out"])
+            rows = self._step_rows(run_id, f"silver_{name}", per_batch, t0)
+            steps += rows
+            gate_rows += [(r["batch_date"], name, r["rows_in"], r["rows_rejected"]) for r in rows]
+            checked.unpersist()
+
+        failed = sorted(
+            ((b, e, rej / max(n, 1)) for b, e, n, rej in gate_rows if rej / max(n, 1) > self.gate), reverse=True
+        )
+        if failed:
+            status = "FAILED"
+            shown = "; ".join(f"{e} {b} rejected {rate:.1%}" for b, e, rate in failed[:MAX_LISTED])
+            more = f" and {len(failed) - MAX_LISTED} more" if len(failed) > MAX_LISTED else ""
+            error = f"quality gate failed for {len(failed)} batch and entity pairs: {shown}{more}"
+        # A run over many batches ends as the daily runs it replaces would:
+        # Gold is rebuilt from all of Silver unless the newest batch failed.
+        newest = all_batches[-1] if all_batches else None
+        if newest is not None and not any(b == newest for b, _, _ in failed):
+            steps += self._build_gold(run_id, all_batches)
+        return status, error
+
     def _finish(self, run_id, label, started_at, status, error):
         self._append(
             [dict(run_id=run_id, pipeline_name=PIPELINE_NAME, batch_date=label, status=status, started_at=started_at, finished_at=dt.datetime.now(dt.timezone.utc), error_message=error)],
