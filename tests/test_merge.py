@@ -146,3 +146,15 @@ def test_one_current_version_and_touching_intervals(spark, small_folder):
     )
     closed = hist.filter(F.col("effective_to").isNotNull()).count()
     assert nxt.count() == closed
+
+
+def test_same_batch_files_in_any_order(spark):
+    day = dt.date(2025, 1, 1)
+    early = {**PATIENT, "plan_type": "HMO", "batch_date": day, "source_file": "landing/2025-01-01/patients_a.csv", "line_no": 1}
+    late = {**PATIENT, "plan_type": "PPO", "batch_date": day, "source_file": "landing/2025-01-01/patients_b.csv", "line_no": 1}
+    obs_early = _warehouse(spark, patients=[early]).patient_observations()
+    obs_late = _warehouse(spark, patients=[late]).patient_observations()
+    forward = history_merge(history_merge(None, obs_early, "patient_id", PATIENT_TRACKED), obs_late, "patient_id", PATIENT_TRACKED)
+    backward = history_merge(history_merge(None, obs_late, "patient_id", PATIENT_TRACKED), obs_early, "patient_id", PATIENT_TRACKED)
+    assert [r.plan_type for r in forward.collect()] == ["PPO"]
+    assert row_set(forward.collect()) == row_set(backward.collect())

@@ -45,26 +45,36 @@ def history_merge(
     """Apply dated observations to a versioned table.
 
     ``changes`` holds at most one observation per (key, time): the tracked
-    attributes seen at that run time. A version opens at an observation whose
-    attributes differ from the version current just before it; it closes when
-    the next version opens. Existing versions are their own change points, so
-    merging only needs them plus the new observations, and re-applying an
-    observation that is already reflected changes nothing.
+    attributes seen at that run time, with the ``source_file`` and ``line_no``
+    they came from. A version opens at an observation whose attributes differ
+    from the version current just before it; it closes when the next version
+    opens. Existing versions are their own change points, so merging only
+    needs them plus the new observations, and re-applying an observation that
+    is already reflected changes nothing. When an existing change point and a
+    new observation share a run time, the later arrival (file, then line) wins,
+    so files of one batch may be applied in any order.
 
     Each key holds at most one observation per run, so the per-key window below
-    is bounded by the number of runs, not by data volume.
+    is bounded by the number of runs, not by data volume. The result keeps the
+    file and line that opened each version (``opened_file``, ``opened_line``).
     """
     obs = changes.select(
-        key, F.col(time_col).alias("effective_from"), *tracked, attribute_hash(tracked).alias("row_hash"), F.lit(1).alias("_prio")
+        key,
+        F.col(time_col).alias("effective_from"),
+        *tracked,
+        attribute_hash(tracked).alias("row_hash"),
+        F.col("source_file").alias("opened_file"),
+        F.col("line_no").alias("opened_line"),
     )
     if history is not None:
-        points = history.select(key, "effective_from", *tracked, "row_hash", F.lit(0).alias("_prio"))
+        points = history.select(key, "effective_from", *tracked, "row_hash", "opened_file", "opened_line")
         obs = points.unionByName(obs)
-    # A repeated observation at an existing change time: the incoming one wins.
     # Hash-partitioning by key once serves both windows below.
     obs = obs.repartition(key)
-    by_time = Window.partitionBy(key, "effective_from").orderBy(F.col("_prio").desc())
-    deduped = obs.withColumn("_n", F.row_number().over(by_time)).filter("_n = 1").drop("_n", "_prio")
+    by_time = Window.partitionBy(key, "effective_from").orderBy(
+        F.col("opened_file").desc_nulls_last(), F.col("opened_line").desc_nulls_last()
+    )
+    deduped = obs.withColumn("_n", F.row_number().over(by_time)).filter("_n = 1").drop("_n")
     by_key = Window.partitionBy(key).orderBy("effective_from")
     opened = deduped.withColumn("_prev", F.lag("row_hash").over(by_key)).filter(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("row_hash"))
@@ -78,6 +88,8 @@ def history_merge(
         "effective_to",
         F.col("effective_to").isNull().alias("is_current"),
         "row_hash",
+        "opened_file",
+        "opened_line",
     )
 
 

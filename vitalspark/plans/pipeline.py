@@ -340,7 +340,7 @@ class BatchJob:
         if name == "patients":
             rows = valid.select(*ARRIVAL, *PATIENTS.columns)
             obs = keep_last(rows, [PATIENTS.key, "batch_date"], ["source_file", "line_no"]).select(
-                PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), "batch_date", *PATIENT_TRACKED
+                PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), "batch_date", *PATIENT_TRACKED, "source_file", "line_no"
             )
             path = self.tables.silver("patients")
             before = read_latest(spark, path)

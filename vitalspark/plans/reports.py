@@ -18,7 +18,7 @@ from ..operators import analytics, audit, measures
 from ..operators.bronze import normalize_feed, row_hash
 from ..operators.contracts import readmission_flag
 from ..operators.merge import attribute_hash, versions_at
-from ..schemas import CLAIMS, ENCOUNTERS, PATIENT_TRACKED, PATIENTS
+from ..schemas import CLAIMS, ENCOUNTERS, PATIENT_TRACKED, PATIENTS, SILVER_PATIENT_COLUMNS
 from ..sources.feeds import read_table
 from .warehouse import Warehouse
 
@@ -135,7 +135,7 @@ def silver_encounters_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_patients_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).patient_history
+    return _wh(spark, folder).patient_history.select(*SILVER_PATIENT_COLUMNS)
 
 
 def current_patients(spark: SparkSession, folder: str) -> DataFrame:

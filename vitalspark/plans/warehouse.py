@@ -91,7 +91,9 @@ class Warehouse:
         """Per batch, the last valid row of each patient, stamped with the batch's run time."""
         rows = self.valid("patients").select(*ARRIVAL, *PATIENTS.columns)
         last = keep_last(rows, [PATIENTS.key, "batch_date"], ["source_file", "line_no"])
-        return last.select(PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED)
+        return last.select(
+            PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED, "source_file", "line_no"
+        )
 
     @cached_property
     def patient_history(self) -> DataFrame:

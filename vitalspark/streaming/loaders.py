@@ -117,7 +117,7 @@ def start_history_stream(stream: DataFrame, tables: Tables, checkpoint: str, ava
         _quarantine(checked, PATIENTS, tables, batch_id)
         rows = checked.filter("is_valid").select(*ARRIVAL, *PATIENTS.columns)
         obs = keep_last(rows, [PATIENTS.key, "batch_date"], ["source_file", "line_no"]).select(
-            PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED
+            PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED, "source_file", "line_no"
         )
         path = tables.silver("patients")
         write_version(history_merge(read_latest(spark, path), obs, PATIENTS.key, PATIENT_TRACKED), path)
