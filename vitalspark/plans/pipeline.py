@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,15 +125,23 @@ def load_bronze(
     existing = read_bronze(spark, tables, spec, batches)
     candidates = bronze_rows(feed, spec, with_hash=True)
     fresh = envelope(new_rows(candidates, existing), spec, run_id, F.lit(ingested_at).cast("timestamp"))
-    # Rebalance by the partition column: adaptive execution then writes evenly
-    # sized files per batch and splits a very large batch over several tasks.
-    fresh.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(tables.bronze(spec))
-    written = spark.read.parquet(tables.bronze(spec)).filter(F.col("batch_date").isin(batches) & (F.col("run_id") == run_id))
-    inserted = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    read = feed.groupBy("batch_date", "source_file").agg(F.count_distinct("line_no").alias("rows_read"))
-    return read.join(inserted, "source_file", "left").select(
-        "batch_date", "source_file", "rows_read", F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted")
-    )
+    # The new rows feed both the write and the per-file counts, so they are
+    # kept (spilling to disk) for the duration of the load instead of being
+    # recomputed or read back from the table.
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Rebalance by the partition column: adaptive execution then writes
+        # evenly sized files per batch and splits a very large batch.
+        fresh.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(tables.bronze(spec))
+        inserted = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_inserted"))
+        read = feed.groupBy("batch_date", "source_file").agg(F.count_distinct("line_no").alias("rows_read"))
+        stats = read.join(inserted, "source_file", "left").select(
+            "batch_date", "source_file", "rows_read", F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted")
+        )
+        # One row per file: bounded by the number of landing files.
+        return spark.createDataFrame(stats.collect(), stats.schema)
+    finally:
+        fresh.unpersist()
 
 
 def quarantine_rows(validated: DataFrame, spec: FeedSpec, run_id: str, at: dt.datetime) -> DataFrame:
