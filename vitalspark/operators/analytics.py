@@ -224,3 +224,38 @@ def claim_lag_triangle(fact_claims: DataFrame, first_arrival: DataFrame) -> Data
         "cumulative_claims",
         round_ratio(F.col("cumulative_claims") * 100, F.col("_month_claims"), 1, result_type="decimal(4,1)").alias("completion_pct"),
     )
+
+
+def top_member_cost_share_by_period(
+    fact_claims: DataFrame, dim_patient: DataFrame, period: str = "quarter", percents: tuple[int, ...] = (5, 10)
+) -> DataFrame:
+    """Per period, the share of approved spend from that period's costliest p percent of members.
+
+    Members are ranked within each period by their approved total in it (ties
+    share a rank); the top members are those ranked within ceil(p × n / 100),
+    n being the period's members with claims. Unknown members drop out, as in
+    the overall ranking.
+    """
+    start = quarter_start("claim_date") if period == "quarter" else month_start("claim_date")
+    members = dim_patient.filter("is_current").select("patient_id")
+    totals = (
+        fact_claims.groupBy(start.alias(period), "patient_id")
+        .agg(F.sum("approved_amount").cast(TOTAL).alias("total_approved"))
+        .join(members, "patient_id")
+    )
+    ranked = rank_descending(totals, "total_approved", by=[period])
+    sizes = ranked.groupBy(period).agg(F.count(F.lit(1)).alias("_n"), F.sum("total_approved").alias("_all"))
+    cuts = F.explode(F.array(*[F.struct(F.lit(p).alias("_pct")) for p in percents])).alias("_c")
+    grid = sizes.select("*", cuts).select(period, "_n", "_all", F.col("_c._pct").alias("_pct"))
+    grid = grid.withColumn("_k", F.floor((F.col("_pct") * F.col("_n") + 99) / 100))
+    joined = ranked.join(grid, period).filter(F.col("cost_rank") <= F.col("_k"))
+    agg = joined.groupBy(period, "_pct", "_all").agg(
+        F.count(F.lit(1)).alias("top_members"), F.sum("total_approved").cast(TOTAL).alias("top_amount")
+    )
+    return agg.select(
+        period,
+        (F.col("_pct") / 100).cast("double").alias("p"),
+        "top_members",
+        "top_amount",
+        F.when(F.col("_all") != 0, F.col("top_amount").cast("double") / F.col("_all").cast("double")).alias("cost_share"),
+    )

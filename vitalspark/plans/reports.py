@@ -237,6 +237,12 @@ def top_condition_cost_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_condition_cost_share(_wh(spark, folder).fact_claims)
 
 
+def top_member_cost_share_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarter, the share of approved spend from the costliest 5% and 10% of that quarter's members."""
+    wh = _wh(spark, folder)
+    return analytics.top_member_cost_share_by_period(wh.fact_claims, wh.dim_patient(), "quarter")
+
+
 def claim_lag_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """Claims per incurred month and months until first reported, with completion."""
     wh = _wh(spark, folder)
