@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import quality, url_filter
-from vitalspark.llm.common import table
+from vitalspark.llm import decontaminate, language, quality, token_files, url_filter
+from vitalspark.llm.common import fold, table
 
 # Listed hosts and folders: the newest top-level blocks, with the sections that stay readable.
 URL_RULES = """
@@ -34,3 +36,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & quality.passes("strict")).alias("kept"), "failures",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document; a quarter of all documents is held out of the training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold("doc_id", 4) == 2)
+    model = language.fit(docs.where("NOT held_out AND lang IS NOT NULL"))
+    return language.identify(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files that are written here."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return token_files.encode_and_read(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and the number of edits."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return decontaminate.find_items(docs, table(spark, folder, "benchmark"))
