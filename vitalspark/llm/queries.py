@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import decontaminate, language, quality, token_files, url_filter
+from vitalspark.llm import decontaminate, language, mixing, quality, token_files, url_filter
 from vitalspark.llm.common import fold, table
 
 # Listed hosts and folders: the newest top-level blocks, with the sections that stay readable.
@@ -55,3 +55,9 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, its place and the number of edits."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return decontaminate.find_items(docs, table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix of sources takes, beside its source's target."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
