@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import decontaminate, language, mixing, quality, token_files, url_filter
+from vitalspark.llm import decontaminate, language, mixing, quality, token_files, toxicity, url_filter
 from vitalspark.llm.common import fold, table
 
 # Listed hosts and folders: the newest top-level blocks, with the sections that stay readable.
@@ -61,3 +61,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes, beside its source's target."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document; a fifth of the labels is held out of the training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 5) == 0)
+    lexicon = toxicity.fit(docs.where("NOT held_out"), table(spark, folder, "labels"))
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
