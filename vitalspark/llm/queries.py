@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import decontaminate, language, mixing, quality, token_files, toxicity, url_filter
+from vitalspark.llm import decontaminate, language, mixing, near_copies, quality, token_files, toxicity, url_filter
 from vitalspark.llm.common import fold, table
 
 # Listed hosts and folders: the newest top-level blocks, with the sections that stay readable.
@@ -69,3 +69,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = toxicity.fit(docs.where("NOT held_out"), table(spark, folder, "labels"))
     scored = toxicity.score_toxicity(docs, lexicon)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, with the group's lowest id and size."""
+    return near_copies.near_copy_groups(table(spark, folder, "documents").select("doc_id", "text"))
