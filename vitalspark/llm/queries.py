@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import decontaminate, language, mixing, near_copies, quality, token_files, toxicity, url_filter
+from vitalspark.llm import decontaminate, language, language_model, mixing, near_copies, quality, token_files, toxicity, url_filter
 from vitalspark.llm.common import fold, table
 
 # Listed hosts and folders: the newest top-level blocks, with the sections that stay readable.
@@ -74,3 +74,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, with the group's lowest id and size."""
     return near_copies.near_copy_groups(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document by the language model and by plain counts; a tenth is held out of the training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 10) == 0)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return language_model.score_texts(docs, vocabulary, train=~F.col("held_out"))
