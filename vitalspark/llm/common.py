@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.session import new_folder
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BITS_PER_KEY = 4
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +41,21 @@ def balanced_sample(rows: DataFrame, id_column: str, label: str, per_label: int)
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))])
     unit = F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return rows.where(unit < F.element_at(shares, F.col(label)))
+
+
+def _bits(key: Column) -> Column:
+    """The bits that a key sets in its 64-bit block, at positions taken from a second hash."""
+    h, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast("bigint")
+    places = [F.shiftright(h, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(BITS_PER_KEY)]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), [F.call_function("shiftleft", one, place) for place in places])
+
+
+def possible_members(rows: DataFrame, members: DataFrame, key: str, blocks: int = 1 << 16) -> DataFrame:
+    """The rows whose ``key`` may be among those of ``members``: all that are, and few others.
+
+    A blocked Bloom filter of ``blocks`` 64-bit words is broadcast, whatever the number of members.
+    """
+    block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
+    words = members.groupBy(block.alias("_block")).agg(F.bit_or(_bits(F.col(key))).alias("_word"))
+    joined = rows.withColumn("_block", block).join(F.broadcast(words), "_block")
+    return joined.where(F.col("_word").bitwiseAND(_bits(F.col(key))) == _bits(F.col(key))).drop("_block", "_word")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from vitalspark.llm.common import stored
+from vitalspark.llm.common import possible_members, stored
 
 RUN = 5
 BANDS, ROWS = 16, 4
@@ -183,7 +183,10 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # The nodes that share the most buckets with others lie in the middle of their group, and are centres first.
     nodes = stored(buckets.groupBy("node").agg((-F.sum("n")).alias("rank"), F.col("node").alias("group")), "nodes")
     buckets = buckets.select("node", "bucket")
-    sets = stored(signed.select(F.col("text_key").alias("node"), "row", "runs").join(firsts, "row", "left_semi").join(nodes.select("node"), "node", "left_semi").drop("row"), "runs")
+    # Only the sets of nodes in shared buckets are shuffled.
+    compared_rows = stored(signed.select("row", F.col("text_key").alias("node")).join(firsts, "row", "left_semi").join(nodes, "node", "left_semi"), "compared-rows")
+    sets = signed.select("row", F.col("text_key").alias("node"), "runs")
+    sets = stored(possible_members(sets, compared_rows, "row", 1 << 18).join(compared_rows.select("row"), "row", "left_semi").drop("row"), "runs")
     empty = 0
     while empty < EMPTY_PASSES:
         grouped = buckets.join(nodes, "node")

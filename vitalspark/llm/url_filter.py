@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.llm.common import possible_members
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BITS_PER_KEY = 4
 
 
 def url_host(url: Column) -> Column:
@@ -24,21 +25,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
-
-
-def _bits(key: Column) -> Column:
-    """The bits that a key sets in its 64-bit block, at positions taken from a second hash."""
-    h = F.xxhash64(F.lit("bits"), key)
-    one = F.lit(1).cast("bigint")
-    places = [F.shiftright(h, 6 * i).bitwiseAND(F.lit(63)).cast("int") for i in range(BITS_PER_KEY)]
-    mask = F.call_function("shiftleft", one, places[0])
-    for place in places[1:]:
-        mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
-    return mask
-
-
 def _keys(host: Column, path: Column, longest_host: int, longest_path: int) -> Column:
     """Parent domains times folders, as ``host/folder/``, no longer than the longest listed ones.
 
@@ -73,19 +59,13 @@ def judge_urls(
         .agg(F.min("verdict").alias("verdict"))
     )
     longest = rules.agg(F.max("h"), F.max("p")).first()
-    known = F.broadcast(
-        rules.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("word"))
-    )
     rows = rows.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url)), "rule": F.lit(None).cast("string")})
     if longest[0] is None:
         return rows.withColumn("verdict", F.lit(unlisted))
-    possible = (
-        rows.where("host != ''").select("host", "path").distinct()
-        .select("host", "path", F.explode(_keys(F.col("host"), F.col("path"), *longest)).alias("key"))
-        .withColumn("block", _block(F.col("key"), blocks))
-        .join(known, "block")
-        .where(F.col("word").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
+    keys = rows.where("host != ''").select("host", "path").distinct().select(
+        "host", "path", F.explode(_keys(F.col("host"), F.col("path"), *longest)).alias("key")
     )
+    possible = possible_members(keys, rules, "key", blocks)
     decided = (
         possible.join(rules, "key").groupBy("host", "path")
         .agg(F.min(F.struct((-F.length("key")).alias("order"), F.col("key"), F.col("verdict"))).alias("found"))
