@@ -186,7 +186,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # Only the sets of nodes in shared buckets are shuffled.
     compared_rows = stored(signed.select("row", F.col("text_key").alias("node")).join(firsts, "row", "left_semi").join(nodes, "node", "left_semi"), "compared-rows")
     sets = signed.select("row", F.col("text_key").alias("node"), "runs")
-    sets = stored(possible_members(sets, compared_rows, "row", 1 << 18).join(compared_rows.select("row"), "row", "left_semi").drop("row"), "runs")
+    sets = stored(possible_members(sets, compared_rows, "row", 1 << 18).join(compared_rows.select("row"), "row").drop("row"), "runs")
     empty = 0
     while empty < EMPTY_PASSES:
         grouped = buckets.join(nodes, "node")
