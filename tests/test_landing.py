@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from vitalspark.plans.pipeline import Tables, ingest_landing, read_bronze
+from vitalspark.schemas import CLAIMS
 from vitalspark.sources.landing import file_errors, good_lines, landing_manifest, qualified_root, scan_landing_csv
 
 FILES = {
@@ -13,6 +15,7 @@ FILES = {
     "landing/2025-01-01/claims_long.csv": "a,b\n1,2\n1,2,\n",
     "landing/2025-01-01/claims_nohdr.csv": "1,2\n3,4\n",
     "landing/2025-01-01/claims_hdr.csv": "a,b\n",
+    "landing/2025-01-01/claims_one.csv": "1,2\n",
     "landing/2025-01-01/claims_zero.csv": "",
 }
 
@@ -40,7 +43,9 @@ def test_scan_binds_by_name_and_rejects_whole_files(spark):
     assert errors["landing/2025-01-01/claims_a.csv"] is None
     assert "more fields" in errors["landing/2025-01-01/claims_long.csv"]
     assert "header" in errors["landing/2025-01-01/claims_nohdr.csv"]
-    assert "landing/2025-01-01/claims_hdr.csv" not in errors
+    assert errors["landing/2025-01-01/claims_hdr.csv"] is None
+    assert "header" in errors["landing/2025-01-01/claims_one.csv"]
+    assert "landing/2025-01-01/claims_zero.csv" not in errors
 
 
 def test_manifest_reports_existence_and_size(spark):
@@ -50,3 +55,25 @@ def test_manifest_reports_existence_and_size(spark):
     assert out["landing/2025-01-01/claims_a.csv"][0] and out["landing/2025-01-01/claims_a.csv"][1] > 0
     assert out["landing/2025-01-01/claims_zero.csv"] == (True, 0)
     assert out["nope.csv"] == (False, None)
+
+
+def test_repaired_and_oddly_named_files_load(spark):
+    """A first load without rows, a name with a space, a percent sign and a plus, and a short line with a long quoted field."""
+    root = tempfile.mkdtemp(prefix="landing-")
+    tables = Tables(tempfile.mkdtemp(prefix="warehouse-"))
+    names = ["landing/2025-01-01/claims_a b%20c+d.csv", "landing/2025-01-01/claims_bad.csv"]
+    header = ",".join(CLAIMS.columns)
+    line = ",".join(f"v{i}" for i in range(len(CLAIMS.columns)))
+
+    def load(texts):
+        for name, text in zip(names, texts):
+            os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+            with open(os.path.join(root, name), "w", encoding="utf-8") as f:
+                f.write(text)
+        log = ingest_landing(spark, root, names, tables, "run")
+        return [(r.status, r.rows_read, r.rows_inserted) for r in log.orderBy("source_file").collect()]
+
+    assert load(["\n", f"{line}\n"]) == [("FAILED", 0, 0), ("FAILED", 0, 0)]
+    long_field = '"' + "x" * 30_000 + '"'
+    assert load([f"{header}\n{line}\n{long_field}\n", f"{header}\n{line}\n"]) == [("SUCCESS", 2, 2), ("SUCCESS", 1, 1)]
+    assert {r.source_file for r in read_bronze(spark, tables, CLAIMS).collect()} == set(names)

@@ -1,218 +1,129 @@
-"""Record contracts: the classic single-row cases and the edge cases of each rule."""
+"""Record contracts: each rule just inside and just outside its bound."""
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from vitalspark.operators.bronze import normalize_feed
-from vitalspark.operators.contracts import (
-    CLAIM_CONTRACT,
-    ENCOUNTER_CONTRACT,
-    PATIENT_CONTRACT,
-    encounter_preclean,
-)
+from vitalspark.operators.contracts import CLAIM_CONTRACT, ENCOUNTER_CONTRACT, PATIENT_CONTRACT, encounter_preclean
 from vitalspark.operators.validation import rejection_rate, validate
 from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 
 from .helpers import feed_frame
 
-BATCH = dt.date(2025, 1, 1)
-# Made-up records for the tests; the broken values used below are deliberate.
-PATIENT = dict(
-    patient_id="PAT-1",
-    first_name="Jane",
-    last_name="Doe",
-    date_of_birth="1990-01-01",
-    gender="F",
-    plan_type="HMO",
-    plan_start_date="2023-01-01",
-    zip_code="12345",
-    chronic_conditions=None,
-)
-CLAIM = dict(
-    claim_id="CLM-1",
-    patient_id="PAT-1",
-    encounter_id="ENC-1",
-    claim_date="2024-12-01",
-    diagnosis_code="E11.9",
-    procedure_code="CPT-1",
-    claim_amount="100.0",
-    approved_amount="80.0",
-    claim_status="APPROVED",
-    provider_id="PROV-1",
-)
-ENCOUNTER = dict(
-    encounter_id="ENC-1",
-    patient_id="PAT-1",
-    admit_date="2024-12-01",
-    discharge_date="2024-12-03",
-    encounter_type="INPATIENT",
-    facility_id="FAC-001",
-    is_readmission="False",
-)
-
-
-def run(spark, spec, contract, rows):
+# Every value below is made up for the tests, the malformed ones on purpose.
+BATCH = dt.date(2025, 6, 17)
+BASE = {
+    PATIENTS: "PAT-00a1b2c3d4,Noor,Okafor-Lind,1957-11-30,o,epo,2019-07-01,60614-2203,I10|E78",
+    CLAIMS: "CLM-0f0f0f0f0f0f,PAT-00a1b2c3d4,ENC-77aa77aa77,2025-05-09,j45.40,,412.75,309.1,paid,PROV-20931",
+    ENCOUNTERS: "ENC-77aa77aa77,PAT-00a1b2c3d4,2025-05-07,2025-05-09,ER,FAC-318,1",
+}
+CONTRACT = {PATIENTS: PATIENT_CONTRACT, CLAIMS: CLAIM_CONTRACT, ENCOUNTERS: ENCOUNTER_CONTRACT}
+
+
+def judge(spark, spec, changes: list[dict]) -> list:
+    """One validated row for each set of changes to the feed's valid record."""
+    base = dict(zip(spec.columns, BASE[spec].split(",")))
+    rows = [{**base, **change, "batch_date": BATCH} for change in changes]
     df = normalize_feed(feed_frame(spark, spec, rows), spec)
     if spec is ENCOUNTERS:
         df = encounter_preclean(df)
-    return validate(df, contract).orderBy("line_no").collect()
-
-
-def patient(spark, **changes):
-    return run(spark, PATIENTS, PATIENT_CONTRACT, [{**PATIENT, **changes}])[0]
-
-
-def claim(spark, **changes):
-    return run(spark, CLAIMS, CLAIM_CONTRACT, [{**CLAIM, **changes}])[0]
-
-
-def encounter(spark, **changes):
-    return run(spark, ENCOUNTERS, ENCOUNTER_CONTRACT, [{**ENCOUNTER, **changes}])[0]
-
-
-def test_valid_patient(spark):
-    r = patient(spark)
-    assert r.is_valid and r.failed_fields == [] and r.rejection_reason is None
-
-
-def test_future_birth_date_is_rejected(spark):
-    r = patient(spark, date_of_birth=str(BATCH + dt.timedelta(days=10)))
-    assert not r.is_valid and "future" in r.rejection_reason
-    assert r.rejection_reason == "('date_of_birth',): Value error, date_of_birth is in the future"
-
-
-def test_unknown_gender_is_rejected(spark):
-    r = patient(spark, gender="Z")
-    assert r.failed_fields == ["gender"]
-    assert r.rejection_reason == "('gender',): Value error, invalid gender 'Z'"
-
-
-def test_over_approved_claim_is_rejected(spark):
-    r = claim(spark, claim_amount="100.0", approved_amount="200.0")
-    assert not r.is_valid and "exceeds" in r.rejection_reason
-
-
-def test_discharge_before_admission_is_rejected(spark):
-    r = encounter(spark, admit_date="2026-02-01", discharge_date="2026-01-01")
-    assert r.failed_fields == ["discharge_date"]
-    assert "precedes" in r.rejection_reason
-
-
-def test_missing_optional_field_is_accepted_as_null(spark):
-    r = patient(spark, chronic_conditions="NaN")
-    assert r.is_valid and r.chronic_conditions is None
-
-
-@pytest.mark.parametrize(
-    "gender,ok,typed",
-    [("f", True, "F"), (" F", False, None), ("female", False, None), ("o", True, "O")],
-)
-def test_gender_is_case_insensitive_but_untrimmed(spark, gender, ok, typed):
-    r = patient(spark, gender=gender)
-    assert r.is_valid is ok
-    if ok:
-        assert r.gender == typed
-    else:
-        assert r.rejection_reason == f"('gender',): Value error, invalid gender '{gender}'"
-
-
-@pytest.mark.parametrize(
-    "dob,ok",
-    [(str(BATCH), True), ("1900-01-01", True), ("1899-12-31", False), ("1990-01-01T00:00:00", True), ("1990-01-01 00:00:00", True), ("1990-01-01T10:00:00", False), ("01/02/1990", False), ("1990-02-30", False), ("19900101", False), ("0000-01-01", False)],
-)
-def test_birth_date_bounds_and_formats(spark, dob, ok):
-    assert patient(spark, date_of_birth=dob).is_valid is ok
-
-
-def test_two_bad_fields_report_in_field_order(spark):
-    r = patient(spark, gender="X", plan_type="GOLD")
-    assert r.failed_fields == ["gender", "plan_type"]
-    assert r.rejection_reason == (
-        "('gender',): Value error, invalid gender 'X'; ('plan_type',): Value error, invalid plan_type 'GOLD'"
+    return validate(df, CONTRACT[spec]).orderBy("line_no").collect()
+
+
+def assert_failures(spark, spec, cases: list[tuple[dict, str]]) -> None:
+    """Each case names the fields that must fail, in order."""
+    for (change, failed), row in zip(cases, judge(spark, spec, [c for c, _ in cases]), strict=True):
+        assert row.failed_fields == failed.split() and row.is_valid is (not failed), change
+
+
+def test_patient_rules(spark):
+    day = dt.timedelta(days=1)
+    assert_failures(spark, PATIENTS, [
+        ({}, ""),
+        ({"chronic_conditions": None}, ""),
+        ({"date_of_birth": str(BATCH)}, ""),
+        ({"date_of_birth": str(BATCH + day)}, "date_of_birth"),
+        ({"date_of_birth": "1900-01-01T00:00:00"}, ""),
+        ({"date_of_birth": "1899-12-31"}, "date_of_birth"),
+        ({"date_of_birth": "2023-02-29"}, "date_of_birth"),
+        ({"date_of_birth": "1957-11-30 08:15:00"}, "date_of_birth"),
+        ({"date_of_birth": "1957-11-30\n"}, "date_of_birth"),
+        ({"plan_start_date": "07/01/2019"}, "plan_start_date"),
+        ({"gender": "M"}, ""),
+        ({"gender": "m "}, "gender"),
+        ({"plan_type": "Medicaid", "gender": "?"}, "gender plan_type"),
+        ({"zip_code": "6061"}, "zip_code"),
+        ({"zip_code": "60614-22031"}, "zip_code"),
+        ({"last_name": "NULL"}, "last_name"),
+        ({"last_name": "Null"}, ""),
+        ({"patient_id": "", "first_name": "<NA>"}, "patient_id first_name"),
+    ])
+
+
+def test_claim_rules(spark):
+    assert_failures(spark, CLAIMS, [
+        ({}, ""),
+        ({"approved_amount": "412.750"}, ""),
+        ({"approved_amount": "412.7500001"}, "approved_amount"),
+        ({"claim_amount": "-3", "approved_amount": "7"}, "claim_amount"),
+        ({"claim_amount": "-1e-30", "approved_amount": "0"}, "claim_amount"),
+        ({"claim_amount": "-0.00", "approved_amount": "0"}, ""),
+        ({"claim_amount": "9999999999.995", "approved_amount": "0"}, "claim_amount"),
+        ({"claim_amount": "4e400000000"}, "claim_amount"),
+        ({"claim_amount": "412.75\n"}, "claim_amount"),
+        ({"claim_amount": "Infinity"}, "claim_amount"),
+        ({"claim_amount": "USD 412"}, "claim_amount"),
+        ({"claim_amount": "4,127"}, "claim_amount"),
+        ({"claim_status": "void"}, "claim_status"),
+        ({"provider_id": None, "diagnosis_code": "n/a"}, "diagnosis_code provider_id"),
+    ])
+
+
+def test_encounter_rules(spark):
+    assert_failures(spark, ENCOUNTERS, [
+        ({}, ""),
+        ({"discharge_date": ""}, ""),
+        ({"discharge_date": "2025-05-07"}, ""),
+        ({"discharge_date": "2025-05-06"}, "discharge_date"),
+        ({"admit_date": "yesterday", "discharge_date": "2001-01-01"}, "admit_date"),
+        ({"facility_id": "nan"}, "facility_id"),
+    ])
+
+
+def test_reasons_quote_the_value(spark):
+    row = judge(spark, PATIENTS, [{"gender": "?", "date_of_birth": "1850-03-03"}])[0]
+    assert row.rejection_reason == (
+        "('date_of_birth',): Value error, date_of_birth implausibly old; ('gender',): Value error, invalid gender '?'"
     )
+    assert judge(spark, PATIENTS, [{}])[0].rejection_reason is None
 
 
-@pytest.mark.parametrize("zip_code,ok", [("1234", False), ("12345", True), ("12345-6789", True), ("12345-67890", False)])
-def test_zip_length(spark, zip_code, ok):
-    assert patient(spark, zip_code=zip_code).is_valid is ok
-
-
-def test_surname_null_word_is_rejected(spark):
-    assert patient(spark, last_name="None").failed_fields == ["last_name"]
-    assert patient(spark, last_name="none").is_valid
-
-
-def test_approved_equal_to_claimed_is_valid(spark):
-    assert claim(spark, claim_amount="100", approved_amount="100.00").is_valid
-
-
-def test_invalid_claimed_amount_skips_the_approval_check(spark):
-    r = claim(spark, claim_amount="-5", approved_amount="10")
-    assert r.failed_fields == ["claim_amount"]
-
-
-@pytest.mark.parametrize(
-    "amount,ok,cents",
-    [
-        ("120", True, "120.00"),
-        ("120.5", True, "120.50"),
-        ("1.2050e+02", True, "120.50"),
-        ("0.005", True, "0.01"),
-        ("9999999999.994", True, "9999999999.99"),
-        ("9999999999.995", False, None),
-        ("1e15", False, None),
-        ("inf", False, None),
-        ("$1,250.00", False, None),
-        ("1,250.00", False, None),
-        ("12.5.0", False, None),
-        (" 5", False, None),
-        ("-0.01", False, None),
-        ("NaN", False, None),
-    ],
-)
-def test_amount_parsing_and_rounding(spark, amount, ok, cents):
-    r = claim(spark, claim_amount=amount, approved_amount="0")
-    assert r.is_valid is ok
-    if ok:
-        assert str(r.claim_amount) == cents
-
-
-def test_approval_compares_unrounded_amounts(spark):
-    # Both round to 100.00, but the approved amount is larger before rounding.
-    r = claim(spark, claim_amount="100.001", approved_amount="100.004")
-    assert r.failed_fields == ["approved_amount"]
-
-
-def test_claim_status_is_upper_cased(spark):
-    assert claim(spark, claim_status="Paid").claim_status == "PAID"
-    assert not claim(spark, claim_status=" PAID").is_valid
-
-
-@pytest.mark.parametrize(
-    "flag,value",
-    [("TRUE", True), ("1", True), ("true", True), ("yes", False), ("Y", False), ("t", False), (None, False), ("", False), (" true", False), ("0", False)],
-)
-def test_readmission_flag_is_strict(spark, flag, value):
-    r = encounter(spark, is_readmission=flag)
-    assert r.is_valid and r.is_readmission is value
-
-
-def test_open_stay_is_valid(spark):
-    r = encounter(spark, discharge_date="")
-    assert r.is_valid and r.discharge_date is None
+def test_amounts_round_half_away_from_zero(spark):
+    cents = {
+        "7": "7.00", "7.125": "7.13", "7.1e+01": "71.00", ".5": "0.50", "0.00499999999999999999999": "0.00", "9999999999.994": "9999999999.99",
+        "1e-100000000": "0.00",
+    }
+    began = time.monotonic()
+    rows = judge(spark, CLAIMS, [{"claim_amount": text, "approved_amount": "0"} for text in cents])
+    assert [str(r.claim_amount) for r in rows] == list(cents.values())
+    assert time.monotonic() - began < 60
 
 
-def test_bad_admission_skips_discharge_check(spark):
-    r = encounter(spark, admit_date="soon", discharge_date="2020-01-01")
-    assert r.failed_fields == ["admit_date"]
+def test_typed_values(spark):
+    claim, patient = judge(spark, CLAIMS, [{}])[0], judge(spark, PATIENTS, [{}])[0]
+    assert (claim.claim_status, patient.gender, patient.plan_type) == ("PAID", "O", "EPO")
+    flags = {"True": True, "1": True, "tRUE": True, "yes": False, " 1": False, "1.0": False, None: False, "": False}
+    rows = judge(spark, ENCOUNTERS, [{"is_readmission": flag} for flag in flags])
+    assert [r.is_readmission for r in rows] == list(flags.values())
 
 
 def test_good_and_bad_cover_the_input(spark):
-    rows = [{**CLAIM, "claim_id": f"C{i}", "claim_status": "X" if i % 3 == 0 else "PAID"} for i in range(30)]
+    base = dict(zip(CLAIMS.columns, BASE[CLAIMS].split(",")))
+    rows = [{**base, "claim_id": f"C{i}", "claim_status": "X" if i % 3 == 0 else "PAID"} for i in range(30)]
     df = validate(normalize_feed(feed_frame(spark, CLAIMS, rows), CLAIMS), CLAIM_CONTRACT)
     good = df.filter("is_valid").count()
     bad = df.filter(~F.col("is_valid")).count()

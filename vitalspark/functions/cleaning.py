@@ -34,15 +34,19 @@ NULL_WORDS = (
 )
 
 # yyyy-MM-dd, optionally followed by a midnight time of day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00| 00:00:00)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00| 00:00:00)?\z"
 
 # Optional sign, digits, optional fraction, optional exponent. No spaces,
 # currency signs, thousands separators or words such as inf.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# An exponent of four digits or more: the value is zero or too wide for any type.
+_FAR_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3}"
+_SMALL = r"^[+-]?[0.]+([eE]|\z)|[eE]-"
 
 # Amounts are stored in cents; anything that does not fit decimal(12,2) is rejected.
 MONEY_TYPE = "decimal(12,2)"
-_WIDE_DECIMAL = "decimal(38,18)"
+_WIDE_DECIMAL = "decimal(38,26)"
 
 
 def null_normalize(col: Column | str, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
@@ -61,7 +65,18 @@ def strict_date(col: Column | str) -> Column:
 def strict_number(col: Column | str) -> Column:
     """Parse plain or exponent decimal text, unrounded; null when malformed or too wide."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(_WIDE_DECIMAL))
+    far = F.when(c.rlike(_SMALL), F.lit(0).cast(_WIDE_DECIMAL))
+    return F.when(is_number(c), F.when(c.rlike(_FAR_EXPONENT), far).otherwise(c.try_cast(_WIDE_DECIMAL)))
+
+
+def is_number(c: Column) -> Column:
+    """Whether text is a plain or exponent decimal number of any size."""
+    return c.rlike(NUMBER_PATTERN)
+
+
+def is_negative(c: Column) -> Column:
+    """Whether number text is below zero, however close to it."""
+    return c.rlike(r"^-[0.]*[1-9]")
 
 
 def to_money(parsed: Column) -> Column:

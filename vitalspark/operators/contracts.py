@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cleaning import strict_date, strict_number, to_money
+from ..functions.cleaning import is_negative, is_number, strict_date, strict_number, to_money
 from .validation import Check, Contract, FieldContext, FieldRule
 
 # Accepted values of the enumerated fields, compared after upper-casing.
@@ -55,7 +55,7 @@ def is_date(ctx: FieldContext) -> tuple[Column, Column]:
 
 
 def number_parses(ctx: FieldContext) -> tuple[Column, Column]:
-    return ctx.raw.isNotNull() & strict_number(ctx.raw).isNull(), _lit(MSG_NUMBER)
+    return ~is_number(ctx.raw), _lit(MSG_NUMBER)
 
 
 def fits_money(ctx: FieldContext) -> tuple[Column, Column]:
@@ -63,7 +63,7 @@ def fits_money(ctx: FieldContext) -> tuple[Column, Column]:
 
 
 def non_negative(ctx: FieldContext) -> tuple[Column, Column]:
-    return strict_number(ctx.raw) < 0, _lit(MSG_NEGATIVE)
+    return is_negative(ctx.raw), _lit(MSG_NEGATIVE)
 
 
 def one_of(values: tuple[str, ...]) -> Check:

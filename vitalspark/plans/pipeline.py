@@ -34,14 +34,14 @@ from ..operators.contracts import CONTRACTS, encounter_preclean
 from ..operators.dedup import keep_last
 from ..operators.merge import ARRIVAL, history_merge, upsert
 from ..operators.validation import validate
-from ..schemas import CLAIMS, ENCOUNTERS, FEEDS, PATIENT_TRACKED, PATIENTS, FeedSpec
-from ..sources.landing import landing_manifest, qualified_root, relative_to, scan_landing_csv
+from ..schemas import BRONZE_SCHEMA, CLAIMS, ENCOUNTERS, FEEDS, FeedSpec, PATIENTS, PATIENT_TRACKED
+from ..sources.landing import good_lines, landing_manifest, qualified_root, relative_to, scan_landing_csv
 from ..sources.tables import read_latest, write_version
 
 PIPELINE_NAME = "member_claims_etl"
 GATE_THRESHOLD = 0.10
 CHUNK_ROWS = 50_000
-MAX_LISTED = 20  # failing batches named in a run's error message
+GATE_SCHEMA = "run_id string, batch_date date, entity string, rows_in bigint, rows_rejected bigint, passed boolean"
 
 STEP_SCHEMA = T.StructType(
     [
@@ -94,15 +94,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return bool(fs.globStatus(p))
 
 
 def read_bronze(spark: SparkSession, tables: Tables, spec: FeedSpec, batch_dates: Sequence[dt.date] | None = None) -> DataFrame | None:
     """The Bronze table of a feed, pruned to ``batch_dates`` when given."""
     path = tables.bronze(spec)
-    if not _exists(spark, path):
+    # A load without rows leaves a folder without batches, which is no table yet.
+    if not _exists(spark, f"{path}/batch_date=*"):
         return None
-    df = spark.read.parquet(path)
+    df = spark.read.schema(BRONZE_SCHEMA).parquet(path)
     if batch_dates is not None:
         df = df.filter(F.col("batch_date").isin(list(batch_dates)))
     return df
@@ -285,10 +286,9 @@ class BatchJob:
                     F.lit(0).alias("rows_rejected"),
                 )
                 steps += self._step_rows(run_id, f"extract_bronze_{name}", per_batch, t0)
-            bad = [(r.source_file, r.status) for r in log.filter(F.col("status") != "SUCCESS").collect()]
+            bad = log.filter(F.col("status") != "SUCCESS").count()
             if bad:
-                shown = "; ".join(f"{f} {st}" for f, st in bad[:MAX_LISTED])
-                status, error = "FAILED", f"{len(bad)} landing files not loaded: {shown}"
+                status, error = "FAILED", f"{bad} landing files not loaded; the file log names them"
             else:
                 status, error = self._silver_and_gold(run_id, dates, steps)
         except Exception as exc:  # recorded in the run log, then raised
@@ -321,14 +321,15 @@ class BatchJob:
             gate_rows += [(r["batch_date"], name, r["rows_in"], r["rows_rejected"]) for r in rows]
             checked.unpersist()
 
+        if gate_rows:
+            judged = [(run_id, *row, row[3] / max(row[2], 1) <= self.gate) for row in gate_rows]
+            spark.createDataFrame(judged, GATE_SCHEMA).write.mode("append").parquet(self.tables.audit("quality_gate"))
         failed = sorted(
             ((b, e, rej / max(n, 1)) for b, e, n, rej in gate_rows if rej / max(n, 1) > self.gate), reverse=True
         )
         if failed:
             status = "FAILED"
-            shown = "; ".join(f"{e} {b} rejected {rate:.1%}" for b, e, rate in failed[:MAX_LISTED])
-            more = f" and {len(failed) - MAX_LISTED} more" if len(failed) > MAX_LISTED else ""
-            error = f"quality gate failed for {len(failed)} batch and entity pairs: {shown}{more}"
+            error = f"quality gate failed for {len(failed)} batch and entity pairs; the quality_gate table has their counts"
         # A run over many batches ends as the daily runs it replaces would:
         # Gold is rebuilt from all of Silver unless the newest batch failed.
         newest = all_batches[-1] if all_batches else None
@@ -455,9 +456,9 @@ def ingest_landing(
         scan = scan.withColumn("source_file", relative_to(F.col("file_path"), qualified))
         verdicts = {
             r.source_file: (r.lines, r.file_error)
-            for r in scan.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.max("file_error").alias("file_error")).collect()
+            for r in scan.groupBy("source_file").agg(F.count("line_no").alias("lines"), F.max("file_error").alias("file_error")).collect()
         }
-        good = scan.filter(F.col("file_error").isNull()).select(
+        good = good_lines(scan).select(
             *spec.columns,
             "source_file",
             F.to_date(F.regexp_extract("source_file", _BATCH_PATTERN, 1)).alias("batch_date"),
@@ -465,7 +466,7 @@ def ingest_landing(
         )
         stats = {r.source_file: r.rows_inserted for r in load_bronze(spark, good, spec, tables, run_id).collect()}
         for p in paths:
-            lines, error = verdicts.get(p, (0, None))
+            lines, error = verdicts.get(p, (0, "file has no header line"))
             outcomes[p] = dict(rows_read=int(lines), error=error, inserted=int(stats.get(p, 0)) if error is None else 0)
 
     finished = dt.datetime.now(dt.timezone.utc)

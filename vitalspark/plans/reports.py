@@ -8,6 +8,7 @@ feeds, so each result covers all batches and all rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from ..operators.bronze import normalize_feed, row_hash
 from ..operators.contracts import readmission_flag
 from ..operators.dedup import keep_last
 from ..operators.merge import attribute_hash, versions_at
-from ..schemas import CLAIMS, ENCOUNTERS, PATIENT_TRACKED, PATIENTS, SILVER_PATIENT_COLUMNS
+from ..schemas import CLAIMS, ENCOUNTERS, PATIENT_TRACKED, PATIENTS, SILVER_PATIENT_COLUMNS, FeedSpec
+from ..session import new_folder
 from ..sources.feeds import read_table
+from .pipeline import Tables, quarantine_rows
 from .warehouse import Warehouse
 
 CURRENT_COLUMNS = ("patient_id", *PATIENT_TRACKED, "effective_from")
@@ -125,16 +128,33 @@ def quality_gate(spark: SparkSession, folder: str, threshold: float = 0.10) -> D
 # Silver ----------------------------------------------------------------------
 
 
+def _stored(df: DataFrame, tables: Tables, name: str) -> DataFrame:
+    """The table as written to the warehouse and read back."""
+    path = f"{tables.root}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _upsert(spark: SparkSession, folder: str, spec: FeedSpec, layer: str) -> DataFrame:
+    """Write a feed's rejected rows to the quarantine and its latest valid rows to the keyed table."""
+    wh, tables = _wh(spark, folder), Tables(new_folder(spark, "warehouse"))
+    now = dt.datetime.now(dt.timezone.utc)
+    rejected = quarantine_rows(wh.validated(spec.entities), spec, str(uuid.uuid4()), now).drop("batch_date")
+    rejected.write.mode("append").parquet(tables.audit("quarantine"))
+    return _stored(getattr(wh, layer), tables, layer)
+
+
 def silver_claims_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).silver_claims
+    return _upsert(spark, folder, CLAIMS, "silver_claims")
 
 
 def silver_encounters_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).silver_encounters
+    return _upsert(spark, folder, ENCOUNTERS, "silver_encounters")
 
 
 def silver_patients_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).patient_history.select(*SILVER_PATIENT_COLUMNS)
+    history = _wh(spark, folder).patient_history.select(*SILVER_PATIENT_COLUMNS)
+    return _stored(history, Tables(new_folder(spark, "warehouse")), "silver_patients")
 
 
 def current_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,15 +173,15 @@ def patients_as_of(spark: SparkSession, folder: str, at: dt.datetime = AS_OF_INS
 
 
 def gold_dim_patient(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_patient()
+    return _stored(_wh(spark, folder).dim_patient(), Tables(new_folder(spark, "warehouse")), "dim_patient")
 
 
 def gold_fact_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).fact_claims
+    return _stored(_wh(spark, folder).fact_claims, Tables(new_folder(spark, "warehouse")), "fact_claims")
 
 
 def gold_fact_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).fact_encounters
+    return _stored(_wh(spark, folder).fact_encounters, Tables(new_folder(spark, "warehouse")), "fact_encounters")
 
 
 def calendar_dropped_facts(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,12 +80,12 @@ PATIENT_TRACKED = PATIENTS.columns[1:]
 
 BRONZE_SCHEMA = T.StructType(
     [
-        T.StructField("batch_date", T.DateType(), False),
-        T.StructField("source_file", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("row_hash", T.StringType(), False),
-        T.StructField("payload", T.MapType(T.StringType(), T.StringType(), True), False),
-        T.StructField("run_id", T.StringType(), False),
+        T.StructField("batch_date", T.DateType(), True),
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("line_no", T.LongType(), True),
+        T.StructField("row_hash", T.StringType(), True),
+        T.StructField("payload", T.MapType(T.StringType(), T.StringType(), True), True),
+        T.StructField("run_id", T.StringType(), True),
         T.StructField("ingested_at", T.TimestampType(), True),
     ]
 )

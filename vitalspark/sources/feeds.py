@@ -4,46 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import warehouse_root
 
-FEED_TABLES = ("patient_feed", "claim_feed", "encounter_feed")
-AUDIT_TABLES = ("run_log", "step_log", "file_log", "quarantine_log")
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """``<folder>/<name>.parquet``, optionally spread over the session's cores (see ``spread_input``)."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_input(df) if spread else df
-
-
-def spread_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the session has cores.
-
-    Parquet splits at row-group boundaries, so a small feed written as one row
-    group is read by a single task, and everything fused into the scan stage
-    (normalisation, validation, the partial aggregate) would run on one core.
-    Filters on feed columns would be pushed below a plain repartition, so the
-    spread rows are checkpointed (to the session's checkpoint folder), which
-    the optimizer cannot look through. Large inputs have many splits and are
-    returned unchanged, so this never adds work where the scan is already
-    parallel.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    warehouse_root(spark)
-    return df.repartition(cores).checkpoint()
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class LazyTables(dict):
-    """Tables of a folder, each read (and spread) the first time it is used."""
+    """Tables of a folder, each read the first time it is used."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: dict[str, str], spread: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, names: dict[str, str]):
         super().__init__()
-        self._spark, self._folder, self._names, self._spread = spark, folder, names, spread
+        self._spark, self._folder, self._names = spark, folder, names
 
     def __missing__(self, key: str) -> DataFrame:
-        df = read_table(self._spark, self._folder, self._names[key], spread=self._spread)
-        self[key] = df
+        self[key] = df = read_table(self._spark, self._folder, self._names[key])
         return df
