@@ -9,7 +9,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from vitalspark.schemas import FeedSpec
+from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS, FeedSpec
+
+
+def record(spec: FeedSpec, line: str) -> dict[str, str]:
+    return dict(zip(spec.columns, line.split(","), strict=True))
+
+
+# One valid record of each feed, made up for the tests.
+PATIENT = record(PATIENTS, "PAT-00a1b2c3d4,Noor,Okafor-Lind,1957-11-30,o,epo,2019-07-01,60614-2203,I10|E78")
+CLAIM = record(CLAIMS, "CLM-0f0f0f0f0f0f,PAT-00a1b2c3d4,ENC-77aa77aa77,2025-05-09,j45.40,,412.75,309.1,paid,PROV-20931")
+ENCOUNTER = record(ENCOUNTERS, "ENC-77aa77aa77,PAT-00a1b2c3d4,2025-05-07,2025-05-09,ER,FAC-318,1")
 
 
 def feed_frame(spark: SparkSession, spec: FeedSpec, rows: list[dict]) -> DataFrame:

@@ -12,8 +12,7 @@ from vitalspark.operators.merge import history_merge, upsert
 from vitalspark.plans.warehouse import Warehouse
 from vitalspark.schemas import CLAIMS, PATIENT_TRACKED, PATIENTS
 
-from .helpers import feed_frame, row_set
-from .test_validation import CLAIM, PATIENT
+from .helpers import CLAIM, PATIENT, feed_frame, row_set
 
 
 def _warehouse(spark, patients=(), claims=()):

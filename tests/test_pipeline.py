@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from vitalspark.plans.pipeline import BatchJob, Tables, load_bronze, read_bronze
 from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 
-from .helpers import feed_frame, row_set
-from .test_validation import CLAIM, ENCOUNTER, PATIENT
+from .helpers import CLAIM, ENCOUNTER, PATIENT, feed_frame, row_set
 
 D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
 
@@ -79,7 +78,9 @@ def test_older_failed_batch_fails_run_but_gold_is_built(spark):
     bad = feed_frame(spark, CLAIMS, [{**CLAIM, "claim_id": f"X{i}", "claim_status": "??", "batch_date": D1, "line_no": 200 + i} for i in range(3)])
     feeds["claims"] = feeds["claims"].unionByName(bad)
     result = BatchJob(spark, tables).run(feeds)
-    assert result.status == "FAILED" and "claims 2025-01-01" in result.error
+    assert result.status == "FAILED" and "quality_gate" in result.error
+    judged = spark.read.parquet(tables.audit("quality_gate")).where("NOT passed").collect()
+    assert [(r.run_id, r.entity, r.batch_date, r.rows_in, r.rows_rejected) for r in judged] == [(result.run_id, "claims", D1, 13, 3)]
     assert any(s["step_name"] == "gold_fact_claims" for s in result.steps)
 
 
@@ -108,7 +109,9 @@ def test_landing_run_end_to_end(spark):
     job = BatchJob(spark, tables)
 
     first = job.run_landing(root, [*expected, "landing/2025-01-02/claims_late.csv"])
-    assert first.status == "FAILED" and "MISSING" in first.error
+    assert first.status == "FAILED" and first.error.startswith("1 landing file")
+    missing = spark.read.parquet(tables.audit("file_log")).where("status = 'MISSING'").collect()
+    assert [r.source_file for r in missing] == ["landing/2025-01-02/claims_late.csv"]
     assert not any(s["step_name"].startswith("silver_") for s in first.steps)
 
     second = job.run_landing(root, expected)

@@ -10,14 +10,27 @@ import pytest
 from vitalspark.operators.bronze import expand_payload
 from vitalspark.plans import reports as R
 from vitalspark.plans.pipeline import Tables, load_bronze, read_bronze
+from vitalspark.plans.warehouse import Warehouse
 from vitalspark.schemas import CLAIMS
 from vitalspark.sources.feeds import read_table
 
+def keyed_claims(spark, folder):
+    return Warehouse.from_folder(spark, folder).silver_claims
+
+
+def patient_history(spark, folder):
+    return Warehouse.from_folder(spark, folder).patient_history
+
+
+def member_dimension(spark, folder):
+    return Warehouse.from_folder(spark, folder).dim_patient()
+
+
 REPORTS = [
     R.validate_claims,
-    R.silver_claims_upsert,
-    R.silver_patients_scd2,
-    R.gold_dim_patient,
+    keyed_claims,
+    patient_history,
+    member_dimension,
     R.monthly_cost_trend,
     R.chronic_condition_cost,
     R.readmission_rate_by_facility,
@@ -48,7 +61,7 @@ def test_ranking_only_gathers_the_bucket_table(spark, small_folder):
 
 
 def test_member_windows_are_partitioned_by_member(spark, small_folder):
-    plan = plan_of(R.silver_patients_scd2(spark, small_folder))
+    plan = plan_of(patient_history(spark, small_folder))
     windows = [line for line in plan.split("\n") if "Window [" in line]
     assert windows and all("patient_id" in line for line in windows)
     assert "SinglePartition" not in plan

@@ -14,8 +14,7 @@ from vitalspark.schemas import CLAIMS, PATIENTS, SILVER_CLAIM_COLUMNS
 from vitalspark.sources.tables import read_latest
 from vitalspark.streaming import loaders
 
-from .helpers import feed_frame, row_set
-from .test_validation import CLAIM, PATIENT
+from .helpers import CLAIM, PATIENT, feed_frame, row_set
 
 DAYS = [dt.date(2025, 1, d) for d in range(1, 5)]
 

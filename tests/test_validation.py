@@ -12,22 +12,17 @@ from vitalspark.operators.contracts import CLAIM_CONTRACT, ENCOUNTER_CONTRACT, P
 from vitalspark.operators.validation import rejection_rate, validate
 from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 
-from .helpers import feed_frame
+from .helpers import CLAIM, ENCOUNTER, PATIENT, feed_frame
 
 # Every value below is made up for the tests, the malformed ones on purpose.
 BATCH = dt.date(2025, 6, 17)
-BASE = {
-    PATIENTS: "PAT-00a1b2c3d4,Noor,Okafor-Lind,1957-11-30,o,epo,2019-07-01,60614-2203,I10|E78",
-    CLAIMS: "CLM-0f0f0f0f0f0f,PAT-00a1b2c3d4,ENC-77aa77aa77,2025-05-09,j45.40,,412.75,309.1,paid,PROV-20931",
-    ENCOUNTERS: "ENC-77aa77aa77,PAT-00a1b2c3d4,2025-05-07,2025-05-09,ER,FAC-318,1",
-}
+BASE = {PATIENTS: PATIENT, CLAIMS: CLAIM, ENCOUNTERS: ENCOUNTER}
 CONTRACT = {PATIENTS: PATIENT_CONTRACT, CLAIMS: CLAIM_CONTRACT, ENCOUNTERS: ENCOUNTER_CONTRACT}
 
 
 def judge(spark, spec, changes: list[dict]) -> list:
     """One validated row for each set of changes to the feed's valid record."""
-    base = dict(zip(spec.columns, BASE[spec].split(",")))
-    rows = [{**base, **change, "batch_date": BATCH} for change in changes]
+    rows = [{**BASE[spec], **change, "batch_date": BATCH} for change in changes]
     df = normalize_feed(feed_frame(spark, spec, rows), spec)
     if spec is ENCOUNTERS:
         df = encounter_preclean(df)
@@ -122,8 +117,7 @@ def test_typed_values(spark):
 
 
 def test_good_and_bad_cover_the_input(spark):
-    base = dict(zip(CLAIMS.columns, BASE[CLAIMS].split(",")))
-    rows = [{**base, "claim_id": f"C{i}", "claim_status": "X" if i % 3 == 0 else "PAID"} for i in range(30)]
+    rows = [{**CLAIM, "claim_id": f"C{i}", "claim_status": "X" if i % 3 == 0 else "PAID"} for i in range(30)]
     df = validate(normalize_feed(feed_frame(spark, CLAIMS, rows), CLAIMS), CLAIM_CONTRACT)
     good = df.filter("is_valid").count()
     bad = df.filter(~F.col("is_valid")).count()
