@@ -193,10 +193,13 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         centres = grouped.groupBy("bucket").agg(
             F.min(F.struct("rank", "node", "group")).alias("c"), F.min("group").alias("low"), F.max("group").alias("high")
         ).where("low != high").select("bucket", F.col("c.node").alias("centre"), F.col("c.group").alias("centre_group"))
-        pairs = grouped.join(centres, "bucket").where("group != centre_group").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(
+        pairs = stored(grouped.join(centres, "bucket").where("group != centre_group").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(
             F.first("group").alias("ga"), F.first("centre_group").alias("gb")
+        ), "pairs")
+        # A pass shuffles the sets of its own pairs only; later passes have few.
+        left, right = (
+            possible_members(sets.select(F.col("node").alias(n), F.col("runs").alias(f"runs_{n}")), pairs, n, 1 << 18) for n in "ab"
         )
-        left, right = (sets.select(F.col("node").alias(n), F.col("runs").alias(f"runs_{n}")) for n in "ab")
         similar = similarity("runs_a", "runs_b") >= SIMILAR
         compared = stored(pairs.join(left, "a").join(right, "b").select("b", "ga", "gb", similar.alias("linked")), "compared")
         links = compared.where("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")).distinct()
