@@ -13,6 +13,7 @@ import re
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from vitalspark.session import new_folder
 
 BLOCK_IDS = 1 << 14
 CHUNK_IDS = 1 << 18
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 
 CHUNK_SCHEMA = "part int, chunk int, n_ids bigint, doc_ids array<bigint>, doc_ends array<bigint>, planes array<binary>"
 
@@ -81,6 +82,12 @@ class Encoder:
         return self._ids(first) + b"".join([known[p] for p in rest])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder that all tasks of one Python worker use in turn, so that each starts with the pieces already met."""
+    return Encoder(tokenizer_json)
+
+
 def to_planes(ids: np.ndarray) -> list[bytes]:
     """Per block of ``BLOCK_IDS`` ids (the last may be shorter), its four compressed byte planes."""
     press = zstandard.ZstdCompressor(level=1)
@@ -109,7 +116,7 @@ def write_token_files(
     end = np.array([end_id], "<u4").tobytes()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, chunk = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, chunk = shared_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         keys, ends, held, n = [], [], [], 0
 
         def row() -> pa.RecordBatch:
