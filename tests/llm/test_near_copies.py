@@ -52,3 +52,22 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "x y"), (1, "x y"), (None, "x y"), (2, "z")], "doc_id long, text string")
     assert sorted(r.copies for r in n.near_copy_groups(docs).collect()) == [1, 3, 3, 3]
     assert n.near_copy_groups(docs.where("false")).count() == 0
+
+
+def test_similar_pages_of_one_template_are_all_compared(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    template, texts = [word() for _ in range(100)], []
+    for i in range(80):
+        own = [word() for _ in range(17)]
+        texts += [" ".join(template + own)] + [" ".join(template + own[:-2] + [word()])] * (i < 10)
+    key, _, short, _ = n._signed(texts)
+    nodes = key.view(np.int64).tolist()
+    pairs = n._remaining_pairs(
+        spark.createDataFrame(list(zip(nodes, map(bytearray, short))), "node long, runs binary"),
+        spark.createDataFrame([(x, x) for x in nodes], "node long, group long"),
+    ).collect()
+    sets = dict(zip(nodes, map(runs, texts)))
+    similar = {frozenset(p) for p in combinations(nodes, 2) if len(sets[p[0]] & sets[p[1]]) >= 0.8 * len(sets[p[0]] | sets[p[1]])}
+    found = {frozenset((r.a, r.b)) for r in pairs}
+    assert len(similar) == 10 and similar <= found and len(found) < 100

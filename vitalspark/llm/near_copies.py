@@ -25,7 +25,8 @@ BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 BYTES_AT_ONCE = 1 << 21
 SIMILAR = 0.8
-EMPTY_PASSES = 2
+WORTH_A_PASS = 0.05
+SAMPLED_RUNS = 1 << 22
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -146,6 +147,81 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([of(a, b) for a, b in zip(left, right)], dtype=float)
 
 
+def _common_runs(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that several texts of a sample share, sorted, and how many do. The sample's size does not grow with ``sets``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
+            yield pa.RecordBatch.from_arrays([pa.array(flat.astype(np.int64))], ["run"])
+
+    total = sets.agg(F.sum(F.length("runs") / 4)).first()[0] or 1
+    sample = sets.where(F.pmod("node", F.lit(1 << 30)) < int(min(1.0, SAMPLED_RUNS / total) * (1 << 30)))
+    counts = sample.select("runs").mapInArrow(listed, "run bigint").groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 2").toArrow()
+    runs, times = (counts.column(c).to_numpy() for c in ("run", "n"))
+    order = np.argsort(runs)
+    return runs[order].astype("<u4"), times[order]
+
+
+def _rarest_runs(sets: DataFrame) -> DataFrame:
+    """``node``, its number of runs ``n`` and the ``rarest`` of them, in an order that is the same for all nodes.
+
+    Two similar sets share all but ``1 - SIMILAR`` of the larger one, so the first run that they share is
+    among those listed for both. Common runs come last; a sample is enough to know them, since the order
+    decides only how many pairs are looked at, never which are found.
+    """
+    common = sets.sparkSession.sparkContext.broadcast(_common_runs(sets))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, times = common.value
+        for batch in batches:
+            sizes, lists = [], []
+            for octets in batch.column(1).to_pylist():
+                own = np.frombuffer(octets, "<u4")
+                often = np.zeros(len(own), np.int64)
+                if len(runs):
+                    at = np.minimum(np.searchsorted(runs, own), len(runs) - 1)
+                    often = np.where(runs[at] == own, times[at], 0)
+                sizes.append(len(own))
+                lists.append(own[np.lexsort((own, often))][: int((1 - SIMILAR) * len(own) + 1e-6) + 1].view(np.int32))
+            arrays = [batch.column(0), pa.array(sizes, pa.int32()), pa.array(lists, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["node", "n", "rarest"])
+
+    return sets.select("node", "runs").mapInArrow(rarest, "node bigint, n int, rarest array<int>")
+
+
+def _remaining_pairs(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """All pairs of ``unsettled`` nodes (``node, group``) of different groups that can be similar, as ``a, b, ga, gb``.
+
+    Sets that first share a run at some place in their order share at most what follows it in either.
+    """
+    rarest = _rarest_runs(stored(possible_members(sets, unsettled, "node", 1 << 18), "unsettled-runs"))
+    entries = stored(rarest.join(unsettled, "node").select("node", "group", "n", F.posexplode("rarest").alias("place", "run")), "rarest-runs")
+    shared = stored(entries.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("run"), "shared-runs")
+    entries = stored(possible_members(entries, shared, "run", 1 << 18).join(shared, "run").select("run", "node", "group", "n", (F.col("n") - F.col("place")).alias("rest")), "shared-entries")
+    left, right = (entries.select("run", *[F.col(c).alias(f"{c}_{n}") for c in ("node", "group", "n", "rest")]) for n in "ab")
+    needed = SIMILAR / (1 + SIMILAR) * (F.col("n_a") + F.col("n_b")) - 1e-6
+    possible = (F.col("group_a") < F.col("group_b")) & (F.least("rest_a", "rest_b") >= needed)
+    return left.join(right, "run").where(possible).groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(
+        F.first("group_a").alias("ga"), F.first("group_b").alias("gb")
+    )
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (``a, b, ga, gb``) as ``b, ga, gb`` and whether they are ``linked``. Only the sets of these pairs are shuffled."""
+    left, right = (
+        possible_members(sets.select(F.col("node").alias(n), F.col("runs").alias(f"runs_{n}")), pairs, n, 1 << 18) for n in "ab"
+    )
+    similar = similarity("runs_a", "runs_b") >= SIMILAR
+    return stored(pairs.join(left, "a").join(right, "b").select("b", "ga", "gb", similar.alias("linked")), "compared")
+
+
+def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the groups that ``links`` connect made one."""
+    joined = components(links).select(F.col("node").alias("group"), F.col("group").alias("new"))
+    return nodes.join(joined, "group", "left").select("node", "rank", F.coalesce("new", "group").alias("group"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, group`` for every node of ``links`` (``a, b``): the lowest node that it is linked with, directly or not.
 
@@ -172,7 +248,9 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Texts with the same words are one node. In each bucket of nodes that agree in a band, all are compared
     with one centre, so the pairs grow with the bucket, not with its square. Further passes take the next
-    centres, for buckets that hold several groups, and end after ``EMPTY_PASSES`` that add no link.
+    centres, for buckets that hold several groups, while at least ``WORTH_A_PASS`` of what they compare is
+    similar; they make large groups cheap and settle nothing else. In the buckets that still hold several groups, all pairs that share enough of their rarest runs to be
+    similar are compared, so texts that have only a template in common cost little and no similar pair is left out.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     signed = stored(rows.mapInArrow(_sign, ROW_SCHEMA), "signatures")
@@ -187,8 +265,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     compared_rows = stored(signed.select("row", F.col("text_key").alias("node")).join(firsts, "row", "left_semi").join(nodes, "node", "left_semi"), "compared-rows")
     sets = signed.select("row", F.col("text_key").alias("node"), "runs")
     sets = stored(possible_members(sets, compared_rows, "row", 1 << 18).join(compared_rows.select("row"), "row").drop("row"), "runs")
-    empty = 0
-    while empty < EMPTY_PASSES:
+    while True:
         grouped = buckets.join(nodes, "node")
         centres = grouped.groupBy("bucket").agg(
             F.min(F.struct("rank", "node", "group")).alias("c"), F.min("group").alias("low"), F.max("group").alias("high")
@@ -196,22 +273,23 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         pairs = stored(grouped.join(centres, "bucket").where("group != centre_group").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(
             F.first("group").alias("ga"), F.first("centre_group").alias("gb")
         ), "pairs")
-        # A pass shuffles the sets of its own pairs only; later passes have few.
-        left, right = (
-            possible_members(sets.select(F.col("node").alias(n), F.col("runs").alias(f"runs_{n}")), pairs, n, 1 << 18) for n in "ab"
-        )
-        similar = similarity("runs_a", "runs_b") >= SIMILAR
-        compared = stored(pairs.join(left, "a").join(right, "b").select("b", "ga", "gb", similar.alias("linked")), "compared")
-        links = compared.where("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")).distinct()
-        if compared.isEmpty():
+        compared = _compared(pairs, sets)
+        share = compared.agg(F.avg(F.col("linked").cast("int"))).first()[0]
+        if not share:
             break
-        empty = empty + 1 if links.isEmpty() else 0
+        links = compared.where("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")).distinct()
         used = compared.select(F.col("b").alias("node")).distinct().withColumn("used", F.lit(True))
         nodes = nodes.join(used, "node", "left").withColumn("rank", F.when(F.col("used"), F.abs("rank")).otherwise(F.col("rank"))).drop("used")
-        if not empty:
-            joined = components(links).select(F.col("node").alias("group"), F.col("group").alias("new"))
-            nodes = nodes.join(joined, "group", "left").select("node", "rank", F.coalesce("new", "group").alias("group"))
-        nodes = stored(nodes, "nodes")
+        nodes = stored(_joined(nodes, links), "nodes")
+        if share < WORTH_A_PASS:
+            break
+    if share is not None:
+        grouped = buckets.join(nodes, "node")
+        several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
+        unsettled = stored(grouped.join(several, "bucket").select("node", "group").distinct(), "unsettled")
+        links = _compared(stored(_remaining_pairs(sets, unsettled), "pairs"), sets).where("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")).distinct()
+        if not links.isEmpty():
+            nodes = stored(_joined(nodes, links), "nodes")
     member = signed.select("row", "doc_id", F.col("text_key").alias("node")).join(nodes.select("node", "group"), "node", "left")
     member = member.select("row", "doc_id", F.coalesce("group", "node").alias("group"))
     sizes = member.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
