@@ -52,6 +52,8 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "x y"), (1, "x y"), (None, "x y"), (2, "z")], "doc_id long, text string")
     assert sorted(r.copies for r in n.near_copy_groups(docs).collect()) == [1, 3, 3, 3]
     assert n.near_copy_groups(docs.where("false")).count() == 0
+    assert sorted(r.text for r in n.without_near_copies(docs).collect()) == ["x y", "z"]
+    assert n.without_near_copies(docs.where("doc_id = 1")).count() == 1
 
 
 def test_similar_pages_of_one_template_are_all_compared(spark):

@@ -253,6 +253,11 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     similar are compared, so texts that have only a template in common cost little and no similar pair is left out.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    return _row_groups(rows).drop("row")
+
+
+def _row_groups(rows: DataFrame) -> DataFrame:
+    """The groups of ``rows`` (``row, doc_id, text``), with each one's ``row`` and whether it ``is_first`` in its group."""
     signed = stored(rows.mapInArrow(_sign, ROW_SCHEMA), "signatures")
     firsts = stored(signed.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("row").alias("row")).select("row"), "firsts")
     buckets = signed.select("row", F.col("text_key").alias("node"), F.explode("bands").alias("bucket")).join(firsts, "row", "left_semi")
@@ -294,6 +299,7 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     member = member.select("row", "doc_id", F.coalesce("group", "node").alias("group"))
     sizes = member.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
     return member.join(sizes, "group", "left").select(
+        "row",
         "doc_id",
         F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("group_id"),
         F.coalesce("copies", F.lit(1)).alias("copies"),
@@ -302,6 +308,8 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near copies: the one with the lowest id. Ids must be unique; those of null are kept."""
-    others = near_copy_groups(docs, doc_id, text).where("NOT is_first").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col(doc_id) == F.col("_other"), "left_anti")
+    """One row of each group of near copies: the one with the lowest id, null first. Repeated and null ids are told apart by row."""
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-docs")
+    groups = _row_groups(keyed.select(F.col("_row").alias("row"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")))
+    others = groups.where("NOT is_first").select(F.col("row").alias("_row"))
+    return keyed.join(others, "_row", "left_anti").drop("_row")
