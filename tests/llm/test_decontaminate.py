@@ -61,3 +61,11 @@ def test_alignment_gives_the_place():
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     assert d.find_items(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_text(spark):
+    item = "a passage that belongs to a benchmark"
+    rows = [(None, f"here is {item}"), (None, "a clean text"), (1, item), (1, "another clean text"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = d.without_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {rows[1], rows[3], rows[4]} and len(kept) == 3

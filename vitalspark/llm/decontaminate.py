@@ -8,12 +8,15 @@ spread over at most ``k``. Shared q-grams are therefore counted in bands of diag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 Q = 8
 EDIT_SHARE = 0.08
@@ -163,7 +166,18 @@ def find_items(
     return docs.sparkSession.createDataFrame([], MATCH_SCHEMA) if result is None else result
 
 
-def without_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents in which no benchmark item is found; rows with a null id are judged by their text too."""
-    leaked = find_items(docs, benchmark, doc_id, text=text).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(doc_id).eqNullSafe(F.col("_leaked")), "left_anti")
+def _holds_none(items: Broadcast) -> Callable[[Column], Column]:
+    """A function of texts: whether none of the ``items`` is found."""
+
+    @F.pandas_udf(BooleanType())
+    def holds_none(texts: pd.Series) -> pd.Series:
+        return pd.Series([not items.value.matches(t) for t in texts], dtype=bool)
+
+    return holds_none
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
+    """The documents in which no benchmark item is found. Each row is judged by its own text, whatever its id."""
+    for rows in _blocks(benchmark, item_id, text):
+        docs = docs.where(_holds_none(docs.sparkSession.sparkContext.broadcast(Items(rows)))(F.coalesce(text, F.lit(""))))
+    return docs
