@@ -4,11 +4,15 @@ Each document gets a rate: how many copies of it the mix takes on average. Among
 every source its target size and keep the mean size of its documents, those nearest to one copy each
 (in relative entropy) have the form exp(a + b * size), with ``a`` and ``b`` per source. They are the
 minimum of a convex function, found by Newton steps whose sums Spark computes over all documents.
-Rates are then rounded to whole copies so that the words taken come close to each target.
+Rates are then rounded to whole copies from the longest documents down; what rounding leaves of a target
+is made up by all the shorter documents of its source.
 """
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from vitalspark.llm.common import WORD_PATTERN, stored
 
 MOST_COPIES = 3
 MOST_STEPS = 30
-BINS = 1 << 12
+DRAW_BITS, BIN_BITS = 40, 12
 
 
 def word_count(text: Column) -> Column:
@@ -46,10 +50,12 @@ def targets(sources: DataFrame) -> DataFrame:
     )
 
 
-def _with(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    """``rows`` with the columns of a table that has one row for each source."""
-    right = per_source.withColumnRenamed("source", "_source")
-    return rows.join(right, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+def _with(rows: DataFrame, per_source: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with the columns of a table that has one row for each source, or for each source and ``keys``."""
+    names = ["source", *keys]
+    right = per_source.withColumnsRenamed({k: f"_{k}" for k in names})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in names]
+    return rows.join(right, same, "left").drop(*[f"_{k}" for k in names])
 
 
 def _balance(sizes: DataFrame, goals: DataFrame) -> DataFrame:
@@ -75,79 +81,65 @@ def _balance(sizes: DataFrame, goals: DataFrame) -> DataFrame:
     return state.drop("docs", "moved")
 
 
-def _drawn(rows: DataFrame, per_source: DataFrame) -> DataFrame:
-    """Rows with ``_id, _from, size`` and their source's columns (``_`` before each name), ``_whole`` copies and ``_bin``.
+def _dealt(sizes: pd.DataFrame) -> pd.DataFrame:
+    """Copies for the documents of one source, counted by size: ``whole`` for each, and one more for ``extra`` of them.
 
-    A document is rounded up when its draw is low for the fraction it stands for: draws fall into bins,
-    and a source's limit is the last bin that still fits its target. Null where no copy can be added.
+    From the largest size down, each size takes the number of copies that leaves the smaller ones nearest to
+    their own rates, within what they can still take.
     """
-    right = per_source.select(*[F.col(c).alias(f"_{c}") for c in per_source.columns])
-    joined = rows.join(right, F.col("_from").eqNullSafe(F.col("_source")), "left")
-    rate = F.exp(F.col("_a") + F.col("_b") * F.col("size") / F.col("_mean"))
-    whole = F.when(F.col("size") > 0, F.least(F.lit(MOST_COPIES).cast("bigint"), F.floor(rate + 1e-5))).otherwise(1)
-    unit = F.pmod(F.xxhash64(F.lit("mix"), "_id", "size"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    drawn = F.floor(BINS * unit / (unit + F.greatest(rate - F.col("_whole"), F.lit(1e-6))))
-    can_add = (F.col("size") > 0) & (F.col("_whole") < MOST_COPIES)
-    return joined.withColumn("_whole", whole).withColumn("_bin", F.when(can_add, drawn))
-
-
-def _limits(drawn: DataFrame, state: DataFrame) -> DataFrame:
-    """``state`` with each source's ``limit`` and the ``gap`` that stays to its target."""
-    per_bin = drawn.groupBy(F.col("_from").alias("source"), "_bin").agg(
-        F.sum(F.when(F.col("_bin").isNotNull(), F.col("size")).otherwise(0)).alias("up"), F.sum(F.col("size") * F.col("_whole")).alias("base")
-    )
-    running = Window.partitionBy("source").orderBy(F.col("_bin").asc_nulls_first())
-    words = F.sum("up").over(running) + F.sum("base").over(Window.partitionBy("source"))
-    filled = _with(per_bin.withColumn("words", words), state.select("source", "target"))
-    fits = F.col("words") <= F.col("target")
-    limits = filled.groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("_bin"))), F.lit(-1)).alias("limit"),
-        (F.max("target") - F.coalesce(F.max(F.when(fits, F.col("words"))), F.sum("base"))).alias("gap"),
-    )
-    return _with(state, limits)
-
-
-def _picks(drawn: DataFrame, state: DataFrame) -> DataFrame:
-    """``state`` with ``picks``: documents that get one more copy, to fill the gap from the largest down.
-
-    The candidates are one document for each power of two in size.
+    sizes = sizes.sort_values("size", ascending=False)
+    words = sizes["size"] * sizes["n"]
+    left, below, ahead = float(sizes["target"].iloc[0]), int(words.sum()), float((words * sizes["rate"]).sum())
+    copies = []
+    for size, n, rate in zip(sizes["size"].tolist(), sizes["n"].tolist(), sizes["rate"].tolist()):
+        below, ahead = below - size * n, ahead - size * n * rate
+        least, most = math.ceil((left - MOST_COPIES * below) / size - 1e-6), math.floor(left / size + 1e-6)
+        if least > most:  # the smaller documents can't make up for either number
+            k = most if left - most * size - MOST_COPIES * below <= least * size - left else least
+        else:
+            k = min(max(round((left - ahead) / size), least), most)
+        copies.append(min(max(k, 0), MOST_COPIES * n))
+        left -= copies[-1] * size
+    total = pd.Series(copies, index=sizes.index, dtype="int64")
+    return sizes[["source", "size"]].assign(whole=total // sizes["n"], extra=total % sizes["n"])
+
+
+def _limits(drawn: DataFrame, dealt: DataFrame) -> DataFrame:
+    """``dealt`` with the ``limit``: documents whose ``draw`` is not above it are the ``extra`` ones of their source and size.
+
+    Draws are counted in bins first, so that only the documents of the limit's own bin are put in order.
     """
-    taken = F.coalesce(F.col("_bin") <= F.col("_limit"), F.lit(True))
-    spare = (
-        drawn.where(~taken & (F.col("size") < 2 * F.col("_gap")))
-        .groupBy(F.col("_from").alias("source"), F.length(F.bin("size")).alias("power"), F.col("_gap").alias("gap"))
-        .agg(F.max(F.struct("size", "_id")).alias("doc"))
-        .groupBy("source", "gap").agg(F.reverse(F.sort_array(F.collect_list("doc"))).alias("docs"))
-    )
-    none = F.array().cast(f"array<{dict(drawn.dtypes)['_id']}>")
-    picks = F.aggregate(
-        "docs",
-        F.struct(F.col("gap").alias("gap"), none.alias("ids")),
-        lambda s, d: F.when(
-            F.abs(s["gap"] - d["size"]) < F.abs(s["gap"]),
-            F.struct((s["gap"] - d["size"]).alias("gap"), F.concat(s["ids"], F.array(d["_id"])).alias("ids")),
-        ).otherwise(s),
-    )["ids"]
-    return _with(state, spare.select("source", picks.alias("picks"))).withColumn("picks", F.coalesce("picks", none))
+    drawn = drawn.where("size > 0").withColumn("bin", F.shiftright("draw", DRAW_BITS - BIN_BITS))
+    bins = drawn.groupBy("source", "size", "bin").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("bin")) - F.col("n")
+    edges = _with(bins.withColumn("before", before), dealt.select("source", "size", "extra"), "size").where("before < extra AND extra <= before + n")
+    edges = edges.select("source", "size", "bin", (F.col("extra") - F.col("before")).alias("place"))
+    nth = F.row_number().over(Window.partitionBy("source", "size").orderBy("draw"))
+    found = _with(drawn, edges, "size", "bin").where("place IS NOT NULL").withColumn("nth", nth).where("nth = place")
+    return _with(dealt, found.select("source", "size", F.col("draw").alias("limit")), "size")
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words of all its copies).
 
     Existing columns of these names are replaced. Null and empty texts have size 0 and one copy. No
-    document gets more than ``MOST_COPIES`` copies. The choice depends on ids and sizes alone, so reruns
-    agree. Null sources form one source. What rounding leaves of a target is filled with single copies
-    of documents of falling size, one for each power of two; repeated rows are treated alike.
+    document gets more than ``MOST_COPIES`` copies. The choice depends on ids and texts alone, so reruns
+    agree. Null sources form one source. Rows that are repeated whole are treated alike.
     """
-    rows = docs.withColumns({"_id": F.col(doc_id), "_from": F.col(source).cast("string"), "size": word_count(F.col(text))})
-    sized = stored(rows.select("_id", "_from", "size"), "mix-docs")
-    named = sized.withColumnRenamed("_from", "source")
-    sizes = stored(named.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
-    state = _balance(sizes, targets(named.groupBy("source").agg(F.sum("size").alias("source_size"))))
-    limited = stored(_limits(_drawn(sized, state), state), "mix-limits")
-    plan = stored(_picks(_drawn(sized, limited), limited), "mix-plan")
-    up = (F.col("_bin") <= F.col("_limit")) | F.array_contains("_picks", F.col("_id"))
-    copies = F.col("_whole") + F.when(up, 1).otherwise(0)
-    found = _drawn(rows, plan).withColumns({"source_size": F.col("_source_size"), "target": F.col("_target"), "copies": copies.cast("int")})
+    draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(doc_id), F.col(text)), F.lit(1 << DRAW_BITS))
+    rows = docs.withColumns({"_from": F.col(source).cast("string"), "_draw": draw, "size": word_count(F.col(text))})
+    drawn = stored(rows.select(F.col("_from").alias("source"), "size", F.col("_draw").alias("draw")), "mix-docs")
+    sizes = stored(drawn.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
+    goals = stored(targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
+    rated = _with(sizes, _balance(sizes, goals)).withColumn("rate", F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
+    dealt = rated.select("source", "size", "n", "target", "rate").groupBy("source").applyInPandas(_dealt, "source string, size bigint, whole bigint, extra bigint")
+    plan = stored(_limits(drawn, stored(dealt, "mix-dealt")), "mix-plan")
+    # Both tables are small beside the documents: a row for each source, and for each size that occurs in it.
+    goals, plan = (t.select(*[F.col(c).alias(f"_{n}_{c}") for c in t.columns]) for n, t in (("goal", goals), ("plan", plan)))
+    found = rows.join(F.broadcast(goals), F.col("_from").eqNullSafe(F.col("_goal_source")), "left").join(
+        F.broadcast(plan), F.col("_from").eqNullSafe(F.col("_plan_source")) & (F.col("size") == F.col("_plan_size")), "left"
+    )
+    copies = F.coalesce(F.col("_plan_whole") + F.when(F.col("_draw") <= F.col("_plan_limit"), 1).otherwise(0), F.lit(1))
+    found = found.withColumns({"source_size": F.col("_goal_source_size"), "target": F.col("_goal_target"), "copies": copies.cast("int")})
     found = found.withColumn("taken", F.col("copies") * F.col("size"))
     return found.select(*dict.fromkeys([*docs.columns, "size", "source_size", "target", "copies", "taken"]))
