@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import decontaminate, language, language_model, mixing, near_copies, quality, token_files, toxicity, url_filter
+from vitalspark.llm import decontaminate, language, language_model, mixing, near_copies, quality, simhash, token_alignment, token_files, toxicity, url_filter
 from vitalspark.llm.common import fold, table
 
 # Listed hosts and folders: the newest top-level blocks, with the sections that stay readable.
@@ -81,3 +81,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 10) == 0)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return language_model.score_texts(docs, vocabulary, train=~F.col("held_out"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the lowest id among the documents that it is linked with."""
+    return simhash.fingerprint_groups(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document, and how common that is in all of them."""
+    vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.link_report(table(spark, folder, "documents").select("doc_id", "text"), *vocabularies)
