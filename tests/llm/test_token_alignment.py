@@ -68,7 +68,7 @@ def test_groups_equal_plain_ones(spark, groups, monkeypatch, long_group):
         for a, b in expected:
             links.update({(x, y): n * m for x, n in Counter(a).items() for y, m in Counter(b).items()} if len(a) * len(b) > 1000 else [(x, y) for x in a for y in b])
         assert dict(zip(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist()), times.tolist())) == links
-        assert counts.tolist() == [sum(len(a) for a, _ in expected), sum(len(b) for _, b in expected), len(expected), sum(links.values())]
+        assert counts == (sum(len(a) for a, _ in expected), sum(len(b) for _, b in expected), len(expected), sum(links.values()))
 
 
 @pytest.mark.parametrize("frequent", [3, 1 << 20])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from vitalspark.llm.common import stored
 from vitalspark.llm.token_files import PIECE_GAP, from_planes, to_planes
 
-CACHED_PIECES = 250_000
+CACHED_PIECES = 450_000
 FREQUENT_PAIRS = 1 << 20  # at most so many pairs are frequent, however many there are
 COUNTED_AT_ONCE = 1 << 22
 LONG_GROUP = 1 << 12  # pairs of one group that are listed singly
@@ -110,11 +110,12 @@ class Aligner:
         self.right_bytes = [
             bytes([int(name[3:5], 16)]) if self.right.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)
         ]
+        self.names = list(map(str, range(max(*self.left_bytes, len(self.right_bytes)) + 1)))
         self.known: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
 
     def _keep(self, pieces: list[str], a: list[int], b: list[list[int]]) -> None:
-        """Align pieces whose left tokens ``a`` follow each other, and keep each one's groups as text, its counts and its pairs.
+        """Align pieces whose left tokens ``a`` follow each other, and keep each one's groups as text, its number of left tokens and its pairs.
 
         Pieces that their tokens don't write byte by byte are found by halving, and kept as None.
         """
@@ -135,18 +136,15 @@ class Aligner:
         bounds, places = np.array(bounds), np.fromiter(chain.from_iterable(cuts), np.int64, 2 * len(cuts)).reshape(-1, 2)
         pairs, at = linked_pairs(np.array(a), np.array(flat), places)
         packed, at = pairs.astype("<i8").tobytes(), (16 * at).tolist()
-        left, right = list(map(str, a)), list(map(str, flat))
+        left, right = [self.names[i] for i in a], [self.names[i] for i in flat]
         texts = [
             f"{left[i]}|{right[j]}" if k - i == l - j == 1 else f"{','.join(left[i:k])}|{','.join(right[j:l])}" for (i, j), (k, l) in pairwise(cuts)
         ]
-        links = np.concatenate([[0], np.cumsum(np.prod(np.diff(places, axis=0), axis=1))])
         # Every piece ends where tokens of both sides end, so its groups are a stretch of all groups.
-        last = np.searchsorted(np.array(ends)[places[1:, 0] - 1], bounds) + 1
-        stops = np.concatenate([[0], last])
-        counts = np.diff(np.column_stack([places[stops], stops, links[stops]]), axis=0).astype("<i8").tobytes()
-        stops = stops.tolist()
-        for k, (piece, begin, end) in enumerate(zip(pieces, stops, stops[1:])):
-            self.known[piece] = ";".join(texts[begin:end]), counts[32 * k : 32 * k + 32], packed[at[begin] : at[end]]
+        stops = np.concatenate([[0], np.searchsorted(np.array(ends)[places[1:, 0] - 1], bounds) + 1])
+        counts, stops = np.diff(places[stops, 0]).tolist(), stops.tolist()
+        for piece, count, begin, end in zip(pieces, counts, stops, stops[1:]):
+            self.known[piece] = ";".join(texts[begin:end]), count, packed[at[begin] : at[end]]
 
     def _learn(self, pieces: set[str]) -> None:
         if len(self.known) > CACHED_PIECES:
@@ -162,9 +160,9 @@ class Aligner:
     def _left_ids(self, text: str) -> list[int]:
         return self.left.encode_ordinary(text)
 
-    def align(self, text: str | None) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
+    def align(self, text: str | None) -> tuple[str, tuple[int, int, int, int], np.ndarray, np.ndarray]:
         """The groups as text, four counts (tokens of each side, groups, links), and the distinct linked pairs with their numbers of links."""
-        nothing = "", np.zeros(4, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        nothing = "", (0, 0, 0, 0), np.zeros(0, np.int64), np.zeros(0, np.int64)
         if not text:
             return nothing
         pieces = PIECE_GAP.split(text) if WIDE_GAP.search(f" {text} ") else text.split(" ")
@@ -182,7 +180,9 @@ class Aligner:
         pairs = np.frombuffer(b"".join(pairs), "<i8").reshape(-1, 2)
         distinct, place = np.unique(pairs[:, 0], return_inverse=True)
         times = np.bincount(place, pairs[:, 1]).astype(np.int64)
-        return ";".join(texts), np.frombuffer(b"".join(counts), "<i8").reshape(-1, 4).sum(0), distinct, times
+        groups, n_a = ";".join(texts), sum(counts)
+        n_groups = groups.count("|")
+        return groups, (n_a, groups.count(",") + 2 * n_groups - n_a, n_groups, int(times.sum())), distinct, times
 
 
 @lru_cache(maxsize=1)
@@ -210,7 +210,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_path: str, piece_path: str, doc_id
                 if digest and groups:
                     groups = hashlib.sha256(groups.encode()).hexdigest()
                 links = [p for part in (pairs >> 32, pairs & 0xFFFFFFFF, times) for p in to_planes(part)] if len(pairs) else []
-                rows.append((row, key, *counts.tolist(), groups, links))
+                rows.append((row, key, *counts, groups, links))
                 size += len(groups) + len(pairs)
                 if size > ROWS_AT_ONCE:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
