@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from vitalspark.plans.pipeline import Tables, ingest_landing, read_bronze
+from vitalspark.plans.pipeline import ingest_landing, read_bronze
+from vitalspark.plans.pipeline_tables import Tables
 from vitalspark.schemas import CLAIMS
 from vitalspark.sources.landing import file_errors, good_lines, landing_manifest, qualified_root, scan_landing_csv
 

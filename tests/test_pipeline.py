@@ -7,9 +7,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from vitalspark.plans.pipeline import BatchJob, Tables, load_bronze, read_bronze
+from vitalspark.operators import audit
+from vitalspark.plans.pipeline import BatchJob, load_bronze, read_bronze
+from vitalspark.plans.pipeline_tables import Tables
+from vitalspark.plans.run_log import run_log, step_log
 from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 
+from vitalspark.sources.buckets import bucket_folders
+
 from .helpers import CLAIM, ENCOUNTER, PATIENT, feed_frame, row_set
 
 D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
@@ -47,7 +52,7 @@ def test_run_builds_all_layers_and_rerun_changes_nothing(spark):
     steps = {(s["batch_date"], s["step_name"]): s for s in result.steps}
     assert steps[(D2, "silver_patients")]["rows_out"] == 1
     assert steps[(D2, "silver_claims")]["rows_out"] == 5
-    facts = spark.read.parquet(f"{tables.gold('fact_claims')}/v=00000000")
+    facts = job.gold_table("fact_claims")
     assert facts.filter(F.col("claim_status") == "DENIED").count() == 5
     silver_before = row_set(job.silver_table("claims").collect())
     history_before = row_set(job.silver_table("patients").collect())
@@ -58,30 +63,65 @@ def test_run_builds_all_layers_and_rerun_changes_nothing(spark):
     assert again_steps[(D1, "extract_bronze_claims")]["rows_out"] == 0
     assert row_set(job.silver_table("claims").collect()) == silver_before
     assert row_set(job.silver_table("patients").collect()) == history_before
-    runs = spark.read.parquet(tables.audit("run_log")).filter(F.col("finished_at").isNotNull())
-    assert {r.status for r in runs.collect()} == {"SUCCESS"}
+    runs = run_log(spark, tables).collect()
+    assert [(r.batch_date, r.status) for r in sorted(runs, key=lambda r: r.batch_date)] == [(D1, "SUCCESS")] * 2 + [(D2, "SUCCESS")] * 2
+    assert row_set(job.gold_table("fact_claims").collect()) == row_set(facts.collect())
 
 
 def test_failed_gate_stops_before_gold_but_keeps_silver(spark):
     tables = Tables(tempfile.mkdtemp(prefix="wh-"))
-    result = BatchJob(spark, tables).run(_feeds(spark, bad_claims=2))
+    job = BatchJob(spark, tables)
+    result = job.run(_feeds(spark, bad_claims=2))
     assert result.status == "FAILED" and "quality gate" in result.error
-    assert not any(s["step_name"].startswith("gold_") for s in result.steps)
-    assert BatchJob(spark, tables).silver_table("claims").count() == 10
+    assert [r["status"] for r in result.runs] == ["SUCCESS", "FAILED"]
+    assert {s["batch_date"] for s in result.steps if s["step_name"].startswith("gold_")} == {D1}
+    assert job.silver_table("claims").where("claim_status = 'DENIED'").count() == 5
+    assert job.silver_table("claims").count() == job.gold_table("fact_claims").count() == 10
+    assert job.gold_table("fact_claims").where("claim_status = 'DENIED'").count() == 0
+    # The next run that passes brings what the failed one left behind, and only that run writes Gold.
+    later = feed_frame(spark, CLAIMS, [{**CLAIM, "claim_id": "C9", "batch_date": dt.date(2025, 1, 3)}])
+    feeds = {k: v.limit(0) for k, v in _feeds(spark).items()} | {"claims": later}
+    assert job.run(feeds).status == "SUCCESS"
+    assert job.gold_table("fact_claims").where("claim_status = 'DENIED'").count() == 5
     quarantined = spark.read.parquet(tables.audit("quarantine"))
     assert quarantined.filter(F.col("entity") == "claim").count() == 2
 
 
-def test_older_failed_batch_fails_run_but_gold_is_built(spark):
+def test_feeds_without_rows_have_zero_counts(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    feeds = _feeds(spark)
+    result = BatchJob(spark, tables).run(feeds | {"encounters": feeds["encounters"].limit(0)})
+    assert result.status == "SUCCESS"
+    steps = [s for s in result.steps if s["step_name"].endswith("encounters")]
+    assert len(steps) == 6 and all(s["status"] == "SUCCESS" and s["rows_in"] == s["rows_out"] == 0 for s in steps)
+    empty = BatchJob(spark, Tables(tempfile.mkdtemp(prefix="wh-"))).run({k: v.limit(0) for k, v in feeds.items()})
+    assert (empty.status, empty.runs, empty.steps) == ("SUCCESS", [], [])
+
+
+def test_small_run_leaves_other_buckets_alone(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    job = BatchJob(spark, tables)
+    job.run(_feeds(spark))
+    before = bucket_folders(spark, tables.silver("claims"))
+    one = feed_frame(spark, CLAIMS, [{**CLAIM, "claim_id": "C3", "claim_status": "PAID", "batch_date": dt.date(2025, 1, 9)}])
+    job.run({k: v.limit(0) for k, v in _feeds(spark).items()} | {"claims": one})
+    after = bucket_folders(spark, tables.silver("claims"))
+    assert before.keys() == after.keys() and len(before) > 1
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert {r.claim_id: r.claim_status for r in job.silver_table("claims").collect()}["C3"] == "PAID"
+
+
+def test_older_failed_batch_fails_its_own_run_only(spark):
     tables = Tables(tempfile.mkdtemp(prefix="wh-"))
     feeds = _feeds(spark)
     bad = feed_frame(spark, CLAIMS, [{**CLAIM, "claim_id": f"X{i}", "claim_status": "??", "batch_date": D1, "line_no": 200 + i} for i in range(3)])
     feeds["claims"] = feeds["claims"].unionByName(bad)
     result = BatchJob(spark, tables).run(feeds)
-    assert result.status == "FAILED" and "quality_gate" in result.error
+    assert result.status == "FAILED" and "quality gate" in result.error
+    assert [r["status"] for r in result.runs] == ["FAILED", "SUCCESS"]
     judged = spark.read.parquet(tables.audit("quality_gate")).where("NOT passed").collect()
-    assert [(r.run_id, r.entity, r.batch_date, r.rows_in, r.rows_rejected) for r in judged] == [(result.run_id, "claims", D1, 13, 3)]
-    assert any(s["step_name"] == "gold_fact_claims" for s in result.steps)
+    assert [(r.run_id, r.entity, r.batch_date, r.rows_in, r.rows_rejected) for r in judged] == [(result.runs[0]["run_id"], "claims", D1, 13, 3)]
+    assert [s["batch_date"] for s in result.steps if s["step_name"] == "gold_fact_claims"] == [D2]
 
 
 def _write_csv(root, rel, header, rows):
@@ -109,10 +149,17 @@ def test_landing_run_end_to_end(spark):
     job = BatchJob(spark, tables)
 
     first = job.run_landing(root, [*expected, "landing/2025-01-02/claims_late.csv"])
-    assert first.status == "FAILED" and first.error.startswith("1 landing file")
+    assert [r["status"] for r in first.runs] == ["SUCCESS", "FAILED"] and first.error.startswith("landing/2025-01-02/claims_late.csv: ")
     missing = spark.read.parquet(tables.audit("file_log")).where("status = 'MISSING'").collect()
     assert [r.source_file for r in missing] == ["landing/2025-01-02/claims_late.csv"]
-    assert not any(s["step_name"].startswith("silver_") for s in first.steps)
+    assert {s["batch_date"] for s in first.steps if s["step_name"].startswith("silver_")} == {D1}
+    runs, steps = run_log(spark, tables), step_log(spark, tables)
+    (failure,) = audit.step_failures(steps, runs).collect()
+    assert (failure.batch_date, failure.step_name, failure.error_message) == (D2, "extract_bronze_claims", first.error)
+    assert {r.status for r in audit.run_health(runs).collect()} == {"SUCCESS", "FAILED"}
+    files = spark.read.parquet(tables.audit("file_log"))
+    assert audit.file_health(files, runs).count() == 7 and audit.latest_file_status(files).count() == 7
+    assert audit.quarantine_summary(spark.read.parquet(tables.audit("quarantine"))).count() == 0
 
     second = job.run_landing(root, expected)
     assert second.status == "SUCCESS"

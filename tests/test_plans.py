@@ -9,7 +9,8 @@ import pytest
 
 from vitalspark.operators.bronze import expand_payload
 from vitalspark.plans import reports as R
-from vitalspark.plans.pipeline import Tables, load_bronze, read_bronze
+from vitalspark.plans.pipeline import load_bronze, read_bronze
+from vitalspark.plans.pipeline_tables import Tables
 from vitalspark.plans.warehouse import Warehouse
 from vitalspark.schemas import CLAIMS
 from vitalspark.sources.feeds import read_table

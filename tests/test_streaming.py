@@ -8,10 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from vitalspark.plans.pipeline import Tables, read_bronze
+from vitalspark.plans.pipeline import read_bronze
+from vitalspark.plans.pipeline_tables import Tables
 from vitalspark.plans.warehouse import Warehouse
 from vitalspark.schemas import CLAIMS, PATIENTS, SILVER_CLAIM_COLUMNS
-from vitalspark.sources.tables import read_latest
+from vitalspark.sources.buckets import read_buckets
 from vitalspark.streaming import loaders
 
 from .helpers import CLAIM, PATIENT, feed_frame, row_set
@@ -81,14 +82,14 @@ def test_claims_stream_equals_batch_upsert(spark):
 def test_replayed_micro_batch_changes_nothing(spark):
     rows = _claim_rows()
     tables = _run_in_two_phases(spark, CLAIMS, rows, lambda s, t, c: loaders.start_upsert_stream(s, CLAIMS, t, c))
-    before = row_set(read_latest(spark, tables.silver("claims")).collect())
+    before = row_set(read_buckets(spark, tables.silver("claims")).collect())
     from vitalspark.operators.merge import upsert
 
     # Applying an already-merged batch again, as a restart after a failure would.
     batch = Warehouse(spark, {"claims": feed_frame(spark, CLAIMS, rows[:3])}).valid("claims").select(
         "batch_date", "source_file", "line_no", *CLAIMS.columns
     )
-    after = upsert(read_latest(spark, tables.silver("claims")), batch, "claim_id")
+    after = upsert(read_buckets(spark, tables.silver("claims")), batch, "claim_id")
     assert row_set(after.collect()) == before
 
 
@@ -99,7 +100,7 @@ def test_history_stream_equals_batch_history(spark):
         for p, d in zip(plans, DAYS)
     ]
     tables = _run_in_two_phases(spark, PATIENTS, rows, lambda s, t, c: loaders.start_history_stream(s, t, c))
-    streamed = read_latest(spark, tables.silver("patients"))
+    streamed = read_buckets(spark, tables.silver("patients"))
     wh = Warehouse(spark, {"patients": feed_frame(spark, PATIENTS, rows)})
     assert row_set(streamed.collect()) == row_set(wh.patient_history.collect())
     assert [r.plan_type for r in streamed.orderBy("effective_from").collect()] == ["HMO", "PPO", "HMO"]

@@ -1,29 +1,27 @@
 """The batch job: landing rows to Bronze, validation and Silver merges, the gate, then Gold.
 
-Tables live under one warehouse folder. Bronze and the audit logs are
-append-only Parquet (Bronze partitioned by ``batch_date``); Silver and Gold are
-versioned tables (``sources.tables``), rewritten by each run that changes them.
-
-A run may cover one batch (the daily case) or many (a backfill). Either way
-every step is one set-based Spark job over all of the run's batches, and the
-audit rows are still written per batch and step. Valid rows of every batch
-reach Silver; a batch above the rejection threshold fails the run, and Gold is
-rebuilt from all of Silver unless the newest batch failed, which is where a
-sequence of daily runs would end. Step durations are measured
-per step and split across the run's batches in proportion to their input rows.
+Tables live under one warehouse folder. Bronze and the audit logs are append-only Parquet (Bronze partitioned
+by ``batch_date``). Silver tables and the Gold facts are kept by key (``sources.buckets``): a run replaces only
+the buckets of the keys that it brings.
+
+Each batch has its own run. A job may cover one batch (the daily case) or many (a backfill): every step is then
+one set-based Spark job over all of them, and tables and logs end as if the runs had followed each other. Valid
+rows of every batch reach Silver. A run with a batch above the rejection threshold fails before Gold; what it
+brought reaches Gold with the next run that passes. Gold facts are added and overwritten, never deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
-import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,64 +30,21 @@ from ..operators import gold
 from ..operators.bronze import bronze_rows, envelope, expand_payload, new_rows
 from ..operators.contracts import CONTRACTS, encounter_preclean
 from ..operators.dedup import keep_last
-from ..operators.merge import ARRIVAL, history_merge, upsert
+from ..operators.merge import ARRIVAL, upsert, versions_at
 from ..operators.validation import validate
-from ..schemas import BRONZE_SCHEMA, CLAIMS, ENCOUNTERS, FEEDS, FeedSpec, PATIENTS, PATIENT_TRACKED
+from ..schemas import BRONZE_SCHEMA, ENCOUNTERS, FEEDS, FeedSpec
+from ..sources.buckets import merge_buckets, read_buckets, replace_rows
 from ..sources.landing import good_lines, landing_manifest, qualified_root, relative_to, scan_landing_csv
 from ..sources.tables import read_latest, write_version
+from .members import apply_observations
+from .pipeline_tables import Tables, work_table
+from .run_log import RunLog, batches_waiting_for_gold, frame
+from .warehouse import patient_observations
 
-PIPELINE_NAME = "member_claims_etl"
 GATE_THRESHOLD = 0.10
 CHUNK_ROWS = 50_000
 GATE_SCHEMA = "run_id string, batch_date date, entity string, rows_in bigint, rows_rejected bigint, passed boolean"
 
-STEP_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType(), False),
-        T.StructField("batch_date", T.DateType(), False),
-        T.StructField("step_name", T.StringType(), False),
-        T.StructField("status", T.StringType(), False),
-        T.StructField("rows_in", T.LongType(), True),
-        T.StructField("rows_out", T.LongType(), True),
-        T.StructField("rows_rejected", T.LongType(), True),
-        T.StructField("duration_ms", T.LongType(), True),
-        T.StructField("finished_at", T.TimestampType(), True),
-        T.StructField("error_message", T.StringType(), True),
-    ]
-)
-
-RUN_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType(), False),
-        T.StructField("pipeline_name", T.StringType(), False),
-        T.StructField("batch_date", T.DateType(), False),
-        T.StructField("status", T.StringType(), False),
-        T.StructField("started_at", T.TimestampType(), False),
-        T.StructField("finished_at", T.TimestampType(), True),
-        T.StructField("error_message", T.StringType(), True),
-    ]
-)
-
-
-@dataclass
-class Tables:
-    """Paths of the warehouse tables under one root folder."""
-
-    root: str
-
-    def bronze(self, spec: FeedSpec) -> str:
-        return f"{self.root}/bronze/{spec.entities}_raw"
-
-    def silver(self, name: str) -> str:
-        return f"{self.root}/silver/{name}"
-
-    def gold(self, name: str) -> str:
-        return f"{self.root}/gold/{name}"
-
-    def audit(self, name: str) -> str:
-        return f"{self.root}/audit/{name}"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,7 +69,7 @@ def load_bronze(
     feed: DataFrame,
     spec: FeedSpec,
     tables: Tables,
-    run_id: str,
+    run_id: str | Column,
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Append the feed's new Bronze rows and return per-file read and inserted counts.
@@ -147,7 +102,7 @@ def load_bronze(
         fresh.unpersist()
 
 
-def quarantine_rows(validated: DataFrame, spec: FeedSpec, run_id: str, at: dt.datetime) -> DataFrame:
+def quarantine_rows(validated: DataFrame, spec: FeedSpec, run_id: str | Column, at: dt.datetime) -> DataFrame:
     """Rejected rows with their normalised values as JSON (nulls kept) and the reasons."""
     raw = F.to_json(
         F.struct(*[F.col(f"raw_{c}").alias(c) for c in spec.columns], F.col("source_file")), {"ignoreNullFields": "false"}
@@ -164,25 +119,42 @@ def quarantine_rows(validated: DataFrame, spec: FeedSpec, run_id: str, at: dt.da
     )
 
 
-def validated_batch(spark: SparkSession, tables: Tables, spec: FeedSpec, batches: Sequence[dt.date]) -> DataFrame:
+def validated_batches(spark: SparkSession, tables: Tables, spec: FeedSpec, batches: Sequence[dt.date]) -> DataFrame:
+    """The stored Bronze rows of some batches, checked against their contract. Nothing stored gives no rows."""
     bronze = read_bronze(spark, tables, spec, batches)
+    if bronze is None:
+        bronze = spark.createDataFrame([], BRONZE_SCHEMA)
     rows = expand_payload(bronze, spec).drop("row_hash")
     if spec is ENCOUNTERS:
         rows = encounter_preclean(rows)
     return validate(rows, CONTRACTS[spec.entities])
 
 
+def write_quarantine(rejected: DataFrame, tables: Tables, load: str) -> None:
+    """Add one load's rejected rows to the quarantine table, whose folders can be read as one."""
+    rejected.drop("batch_date").write.mode("errorifexists").parquet(f"{tables.audit('quarantine')}/load={load}-{uuid.uuid4().hex[:8]}")
+
+
 @dataclass
 class RunResult:
-    run_id: str
-    status: str
-    error: str | None
-    steps: list[dict] = field(default_factory=list)
+    """What a job did: one run for each batch, and the steps of all of them."""
+
+    runs: list[dict]
+    steps: list[dict]
     files: DataFrame | None = None
 
+    @property
+    def status(self) -> str:
+        return "FAILED" if any(r["status"] == "FAILED" for r in self.runs) else "SUCCESS"
+
+    @property
+    def error(self) -> str | None:
+        """The newest failed run's error."""
+        return next((r["error_message"] for r in reversed(self.runs) if r["status"] == "FAILED"), None)
+
 
 class BatchJob:
-    """One run of the warehouse job over a set of batches."""
+    """The daily runs of one or many batches, worked on together."""
 
     def __init__(self, spark: SparkSession, tables: Tables, gate: float = GATE_THRESHOLD, calendar_years=gold.CALENDAR_YEARS):
         self.spark = spark
@@ -190,228 +162,195 @@ class BatchJob:
         self.gate = gate
         self.calendar_years = calendar_years
 
-    # -- helpers -----------------------------------------------------------
-
-    def _step_rows(self, run_id, name, per_batch: DataFrame, started: float) -> list[dict]:
-        """Audit rows for one step: counts per batch, the duration split by input share."""
-        elapsed = int((time.monotonic() - started) * 1000)
-        counts = [r.asDict() for r in per_batch.orderBy("batch_date").collect()]
-        total_in = sum(int(c["rows_in"] or 0) for c in counts) or 1
-        now = dt.datetime.now(dt.timezone.utc)
-        return [
-            dict(
-                run_id=run_id,
-                batch_date=c["batch_date"],
-                step_name=name,
-                status="SUCCESS",
-                rows_in=int(c["rows_in"] or 0),
-                rows_out=int(c["rows_out"] or 0),
-                rows_rejected=int(c["rows_rejected"] or 0),
-                duration_ms=elapsed * int(c["rows_in"] or 0) // total_in,
-                finished_at=now,
-                error_message=None,
-            )
-            for c in counts
-        ]
-
-    def _append(self, rows: list[dict], schema: T.StructType, name: str) -> None:
-        if rows:
-            self.spark.createDataFrame([tuple(r[f.name] for f in schema) for r in rows], schema).write.mode("append").parquet(
-                self.tables.audit(name)
-            )
-
-    # -- the run -----------------------------------------------------------
-
-    def run(self, feeds: dict[str, DataFrame], batch_dates: Sequence[dt.date] | None = None, run_id: str | None = None) -> RunResult:
-        """Load ``feeds`` (restricted to ``batch_dates``) through all layers."""
-        spark = self.spark
-        run_id = run_id or str(uuid.uuid4())
-        started_at = dt.datetime.now(dt.timezone.utc)
+    def run(self, feeds: dict[str, DataFrame], batch_dates: Sequence[dt.date] | None = None) -> RunResult:
+        """Load ``feeds`` (restricted to ``batch_dates``) through all layers, as one run for each batch."""
         if batch_dates is not None:
             feeds = {k: v.filter(F.col("batch_date").isin(list(batch_dates))) for k, v in feeds.items()}
-        all_batches = sorted(
-            {r[0] for name in FEEDS for r in feeds[name].select("batch_date").distinct().collect()}
-        )
-        label = all_batches[-1] if all_batches else dt.date.today()
-        self._append([dict(run_id=run_id, pipeline_name=PIPELINE_NAME, batch_date=label, status="RUNNING", started_at=started_at, finished_at=None, error_message=None)], RUN_SCHEMA, "run_log")
-        steps: list[dict] = []
-        status, error = "SUCCESS", None
-        try:
-            file_stats = []
+        batches = {r[0] for name in FEEDS for r in feeds[name].select("batch_date").distinct().collect()}
+
+        def extract(log: RunLog) -> None:
             for name, spec in FEEDS.items():
-                t0 = time.monotonic()
-                stats = load_bronze(spark, feeds[name], spec, self.tables, run_id)
-                stats = spark.createDataFrame(stats.collect(), stats.schema)
-                file_stats.append(stats.withColumn("entity", F.lit(name)))
-                per_batch = stats.groupBy("batch_date").agg(
-                    F.sum("rows_read").alias("rows_in"), F.sum("rows_inserted").alias("rows_out"), F.lit(0).alias("rows_rejected")
-                )
-                steps += self._step_rows(run_id, f"extract_bronze_{name}", per_batch, t0)
-            files = file_stats[0].unionByName(file_stats[1]).unionByName(file_stats[2])
-
-            status, error = self._silver_and_gold(run_id, all_batches, steps)
-        except Exception as exc:  # recorded in the run log, then raised
-            status, error = "FAILED", f"{type(exc).__name__}: {exc}"
-            self._append(steps, STEP_SCHEMA, "step_log")
-            self._finish(run_id, label, started_at, status, error)
-            raise
-        self._append(steps, STEP_SCHEMA, "step_log")
-        self._finish(run_id, label, started_at, status, error)
-        return RunResult(run_id, status, error, steps, files)
+                log.step(f"extract_bronze_{name}", lambda: _per_batch(load_bronze(self.spark, feeds[name], spec, self.tables, log.run_id())))
+
+        return self._run(sorted(batches), extract)
 
-    def run_landing(self, root: str, expected: Sequence[str], run_id: str | None = None) -> RunResult:
-        """The daily job from landing CSV files: ingest, then Silver, the gate and Gold.
+    def run_landing(self, root: str, expected: Sequence[str]) -> RunResult:
+        """The daily runs from landing CSV files, whose paths name their batch.
 
-        Every expected file is ingested all-or-nothing and logged. If any file is
-        missing or failed, the run fails before validation; the good files'
-        rows stay in Bronze, and a later run picks their batches up again.
+        Every expected file is ingested all-or-nothing and logged. If any file of a batch is missing or
+        failed, its extract step and run fail before validation; the good files' rows stay in Bronze, and a
+        later run picks their batches up again.
         """
-        spark = self.spark
-        run_id = run_id or str(uuid.uuid4())
-        started_at = dt.datetime.now(dt.timezone.utc)
-        dates = sorted({dt.date.fromisoformat(m.group(1)) for p in expected if (m := re.search(_BATCH_PATTERN, p))})
-        label = dates[-1] if dates else dt.date.today()
-        self._append([dict(run_id=run_id, pipeline_name=PIPELINE_NAME, batch_date=label, status="RUNNING", started_at=started_at, finished_at=None, error_message=None)], RUN_SCHEMA, "run_log")
-        steps: list[dict] = []
-        try:
-            t0 = time.monotonic()
-            log = ingest_landing(spark, root, expected, self.tables, run_id)
-            log = spark.createDataFrame(log.collect(), log.schema).withColumn(
-                "batch_date", F.to_date(F.regexp_extract("source_file", _BATCH_PATTERN, 1))
-            )
+        batches = {dt.date.fromisoformat(m.group(1)) for p in expected if (m := re.search(_BATCH_PATTERN, p))}
+        result = []
+
+        def extract(log: RunLog) -> None:
+            logged = []
             for name in FEEDS:
-                per_batch = log.filter(F.col("entity") == name).groupBy("batch_date").agg(
-                    F.coalesce(F.sum("rows_read"), F.lit(0)).alias("rows_in"),
-                    F.coalesce(F.sum("rows_inserted"), F.lit(0)).alias("rows_out"),
-                    F.lit(0).alias("rows_rejected"),
-                )
-                steps += self._step_rows(run_id, f"extract_bronze_{name}", per_batch, t0)
-            bad = log.filter(F.col("status") != "SUCCESS").count()
-            if bad:
-                status, error = "FAILED", f"{bad} landing files not loaded; the file log names them"
-            else:
-                status, error = self._silver_and_gold(run_id, dates, steps)
+                own = [p for p in expected if _entity(p) == name]
+                log.step(f"extract_bronze_{name}", lambda: _per_batch(logged.append(ingest_landing(self.spark, root, own, self.tables, log.run_id())) or logged[-1]))
+            unknown = [p for p in expected if _entity(p) is None]
+            if unknown:
+                logged.append(ingest_landing(self.spark, root, unknown, self.tables, log.run_id()))
+                for r in logged[-1].collect():
+                    log.fail(r.batch_date, f"{r.source_file}: {r.error_message}") if r.batch_date in log.runs else None
+            for s in log.steps:
+                if s["status"] == "FAILED":
+                    log.fail(s["batch_date"], s["error_message"])
+            result.extend(logged)
+
+        found = self._run(sorted(batches), extract)
+        found.files = reduce(DataFrame.unionByName, result) if result else None
+        return found
+
+    def load_landing(self, root: str, expected: Sequence[str], batch_date: dt.date) -> RunResult:
+        """One run that only loads landing files into Bronze, whatever batches they are of. It fails if any file does."""
+        log = RunLog(self.spark, self.tables, [batch_date])
+        files = ingest_landing(self.spark, root, expected, self.tables, log.runs[batch_date]["run_id"])
+        bad = files.filter(F.col("status") != "SUCCESS").count()
+        log.close(f"{bad} landing files not loaded; the file log names them" if bad else None)
+        return RunResult(list(log.runs.values()), log.steps, files)
+
+    def _run(self, batches: list[dt.date], extract: Callable[[RunLog], None]) -> RunResult:
+        log = RunLog(self.spark, self.tables, batches)
+        try:
+            extract(log)
+            self._silver_and_gold(log)
         except Exception as exc:  # recorded in the run log, then raised
-            self._append(steps, STEP_SCHEMA, "step_log")
-            self._finish(run_id, label, started_at, "FAILED", f"{type(exc).__name__}: {exc}")
+            log.close(f"{type(exc).__name__}: {exc}")
             raise
-        self._append(steps, STEP_SCHEMA, "step_log")
-        self._finish(run_id, label, started_at, status, error)
-        return RunResult(run_id, status, error, steps, log)
-
-    def _silver_and_gold(self, run_id: str, all_batches: list[dt.date], steps: list[dict]) -> tuple[str, str | None]:
-        """Validate, quarantine and merge the batches into Silver, apply the gate, then rebuild Gold."""
-        spark = self.spark
-        status, error = "SUCCESS", None
-        gate_rows = []
+        log.close()
+        return RunResult([log.runs[b] for b in batches], log.steps)
+
+    def _silver_and_gold(self, log: RunLog) -> None:
+        """Validate, quarantine and merge the batches into Silver, apply the gate to each run, then refresh Gold."""
+        spark, tables = self.spark, self.tables
+        batches = log.going()
+        if not batches:
+            return
+        waiting = batches_waiting_for_gold(spark, tables)
+        # Versions stay in storage, so these can still be read when Silver has moved on.
+        before = {name: read_buckets(spark, tables.silver(name)) for name in FEEDS}
+        judged, merged = [], {}
         for name, spec in FEEDS.items():
-            t0 = time.monotonic()
-            checked = validated_batch(spark, self.tables, spec, all_batches).persist()
-            quarantine_rows(checked, spec, run_id, dt.datetime.now(dt.timezone.utc)).drop("batch_date").write.mode(
-                "append"
-            ).parquet(self.tables.audit("quarantine"))
-            valid = checked.filter("is_valid")
-            out_per_batch = self._merge_silver(name, valid)
-            counts = checked.groupBy("batch_date").agg(
-                F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("is_valid")).alias("rows_rejected")
-            )
-            per_batch = counts.join(out_per_batch, "batch_date", "left").fillna(0, ["rows_out"])
-            rows = self._step_rows(run_id, f"silver_{name}", per_batch, t0)
-            steps += rows
-            gate_rows += [(r["batch_date"], name, r["rows_in"], r["rows_rejected"]) for r in rows]
-            checked.unpersist()
-
-        if gate_rows:
-            judged = [(run_id, *row, row[3] / max(row[2], 1) <= self.gate) for row in gate_rows]
-            spark.createDataFrame(judged, GATE_SCHEMA).write.mode("append").parquet(self.tables.audit("quality_gate"))
-        failed = sorted(
-            ((b, e, rej / max(n, 1)) for b, e, n, rej in gate_rows if rej / max(n, 1) > self.gate), reverse=True
-        )
-        if failed:
-            status = "FAILED"
-            error = f"quality gate failed for {len(failed)} batch and entity pairs; the quality_gate table has their counts"
-        # A run over many batches ends as the daily runs it replaces would:
-        # Gold is rebuilt from all of Silver unless the newest batch failed.
-        newest = all_batches[-1] if all_batches else None
-        if newest is not None and not any(b == newest for b, _, _ in failed):
-            steps += self._build_gold(run_id, all_batches)
-        return status, error
-
-    def _finish(self, run_id, label, started_at, status, error):
-        self._append(
-            [dict(run_id=run_id, pipeline_name=PIPELINE_NAME, batch_date=label, status=status, started_at=started_at, finished_at=dt.datetime.now(dt.timezone.utc), error_message=error)],
-            RUN_SCHEMA,
-            "run_log",
-        )
 
-    def _merge_silver(self, name: str, valid: DataFrame) -> DataFrame:
-        """Merge one feed's valid rows into Silver; return rows_out per batch."""
-        spark = self.spark
+            def merge() -> DataFrame:
+                checked = work_table(tables, validated_batches(spark, tables, spec, batches), f"validated-{name}")
+                write_quarantine(quarantine_rows(checked, spec, log.run_id(), dt.datetime.now(dt.timezone.utc)), tables, f"{log.job}-{name}")
+                merged[name], out = self._merge_silver(name, checked.filter("is_valid"))
+                counts = checked.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("is_valid")).alias("rows_rejected"))
+                return counts.join(out.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_out")), "batch_date", "left")
+
+            judged += [dict(s, entity=name) for s in log.step(f"silver_{name}", merge)]
+
+        for s in judged:
+            s["passed"] = s["rows_rejected"] / max(s["rows_in"], 1) <= self.gate
+            if not s["passed"]:
+                share = 100 * s["rows_rejected"] / s["rows_in"]
+                log.fail(s["batch_date"], f"quality gate failed: {share:.1f}% of {s['rows_in']} {s['entity']} rows rejected")
+        frame(spark, [s for s in judged if s["rows_in"]], GATE_SCHEMA).write.mode("append").parquet(tables.audit("quality_gate"))
+        self._refresh_gold(log, batches, waiting, before, merged)
+
+    def _merge_silver(self, name: str, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge one feed's valid rows into Silver. Returns the rows merged and those that count as the step's output."""
         if name == "patients":
-            rows = valid.select(*ARRIVAL, *PATIENTS.columns)
-            obs = keep_last(rows, [PATIENTS.key, "batch_date"], ["source_file", "line_no"]).select(
-                PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), "batch_date", *PATIENT_TRACKED, "source_file", "line_no"
-            )
-            path = self.tables.silver("patients")
-            before = read_latest(spark, path)
-            merged = history_merge(before, obs.drop("batch_date"), PATIENTS.key, PATIENT_TRACKED)
-            after = write_version(merged, path)
-            opened = after if before is None else after.join(
-                before.select("patient_id", "effective_from", "row_hash"), ["patient_id", "effective_from", "row_hash"], "left_anti"
-            )
-            times = obs.select("batch_date", F.col("effective_from").alias("t")).distinct()
-            return opened.join(times, opened.effective_from == times.t).groupBy("batch_date").agg(
-                F.count(F.lit(1)).alias("rows_out")
-            )
-        spec = CLAIMS if name == "claims" else ENCOUNTERS
-        cols = list(spec.columns)
-        rows = valid.select(*ARRIVAL, *cols)
-        if name == "encounters":
+            opened = apply_observations(self.tables, patient_observations(valid))
+            opened = opened.select("patient_id", F.date_from_unix_date((F.unix_seconds("effective_from") / 86400).cast("int")).alias("batch_date"))
+            return opened, opened
+        spec = FEEDS[name]
+        rows = valid.select(*ARRIVAL, *spec.columns)
+        if spec is ENCOUNTERS:
             rows = rows.withColumn("length_of_stay_days", F.datediff("discharge_date", "admit_date"))
-        per_key = keep_last(rows, [spec.key, "batch_date"], ["source_file", "line_no"])
-        path = self.tables.silver(name)
-        merged = upsert(read_latest(spark, path), per_key, spec.key)
-        write_version(merged, path)
-        return per_key.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_out"))
+        per_key = work_table(self.tables, keep_last(rows, [spec.key, "batch_date"], ["source_file", "line_no"]), f"merged-{name}")
+        merge_buckets(self.tables.silver(name), spec.key, per_key, lambda stored, new: upsert(stored, new, spec.key))
+        return per_key, per_key
 
     def silver_table(self, name: str) -> DataFrame | None:
-        df = read_latest(self.spark, self.tables.silver(name))
+        df = read_buckets(self.spark, self.tables.silver(name))
         if df is None or name == "patients":
             return df
         return df.withColumn("updated_at", batch_run_time("batch_date")).drop(*ARRIVAL)
 
-    def _build_gold(self, run_id: str, batches: Sequence[dt.date]) -> list[dict]:
-        spark = self.spark
-        steps = []
-        label = max(batches) if batches else dt.date.today()
-
-        def step(name, build):
-            t0 = time.monotonic()
-            df = build()
-            out = write_version(df, self.tables.gold(name)).count()
-            elapsed = int((time.monotonic() - t0) * 1000)
-            steps.append(dict(run_id=run_id, batch_date=label, step_name=f"gold_{name}", status="SUCCESS", rows_in=out, rows_out=out, rows_rejected=0, duration_ms=elapsed, finished_at=dt.datetime.now(dt.timezone.utc), error_message=None))
-
-        calendar = read_latest(spark, self.tables.gold("dim_date"))
-        if calendar is None:
-            step("dim_date", lambda: gold.dim_date(spark, *self.calendar_years))
-            calendar = read_latest(spark, self.tables.gold("dim_date"))
-        history = read_latest(spark, self.tables.silver("patients"))
-        if history is not None:
-            as_of = F.lit(label).cast("date")
-            step("dim_patient", lambda: gold.dim_patient(history.filter("is_current"), as_of))
-        claims = self.silver_table("claims")
-        if claims is not None:
-            step("fact_claims", lambda: gold.fact_claims(claims, calendar))
-        encounters = self.silver_table("encounters")
-        if encounters is not None:
-            step("fact_encounters", lambda: gold.fact_encounters(encounters, calendar))
-        return steps
+    def gold_table(self, name: str) -> DataFrame | None:
+        """A Gold table: facts are kept by key, dimensions as whole versions."""
+        read = read_buckets if name.startswith("fact_") else read_latest
+        return read(self.spark, self.tables.gold(name))
+
+    def _refresh_gold(self, log: RunLog, batches: list[dt.date], waiting: list[dt.date], before: dict, merged: dict[str, DataFrame]) -> None:
+        """Refresh Gold as each passing run would, in turn, from all that Silver held by then.
+
+        What a failed run brought reaches Gold with the next passing run; what came after the last one waits.
+        """
+        passing = log.going()
+        if not passing:
+            return
+        spark, tables = self.spark, self.tables
+        refreshes = [(b, passing[k]) for b in batches if (k := bisect_left(passing, b)) < len(passing)]
+        # One row for each batch of the job.
+        refreshes = F.broadcast(spark.createDataFrame(refreshes, "batch_date date, refresh date"))
+        calendar = gold.dim_date(spark, *self.calendar_years)
+
+        def built(name: str, build: Callable[[], DataFrame]) -> None:
+            log.step(f"gold_{name}", lambda: build().withColumnRenamed("refresh", "batch_date").withColumn("rows_rejected", F.lit(0)))
+
+        def dim_date() -> DataFrame:
+            stored = self.gold_table("dim_date")
+            days = (write_version(calendar, tables.gold("dim_date")) if stored is None else stored).count()
+            return spark.createDataFrame([(b, days, days) for b in passing], "refresh date, rows_in bigint, rows_out bigint")
+
+        def dim_patient() -> DataFrame:
+            history, last = read_buckets(spark, tables.silver("patients")), F.lit(passing[-1])
+            if history is not None:
+                write_version(gold.dim_patient(versions_at(history, batch_run_time(last)), last), tables.gold("dim_patient"))
+            changed = merged["patients"].join(refreshes, "batch_date").groupBy("refresh").agg(F.count_distinct("patient_id").alias("rows_in"))
+            return changed.withColumn("rows_out", F.col("rows_in"))
+
+        def facts(entities: str, day: str, build: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+            spec = FEEDS[entities]
+            new = merged[entities].join(refreshes, "batch_date").select("refresh", *merged[entities].columns)
+            stored = before[entities]
+            if stored is not None:
+                # What earlier failed runs brought, and rows that may be newer than those of a late batch.
+                known = stored.join(new.select(spec.key).distinct(), spec.key, "left_semi").unionByName(stored.filter(F.col("batch_date").isin(waiting)))
+                new = new.unionByName(known.withColumn("refresh", F.lit(passing[0])).select(*new.columns))
+            states = work_table(tables, states_at_refreshes(new, spec.key), f"states-{entities}")
+            dated = F.year(day).between(*self.calendar_years)
+            newest = keep_last(states.filter(dated), [spec.key], ["refresh"])
+            merge_buckets(tables.gold(f"fact_{entities}"), spec.key, work_table(tables, build(newest, calendar), f"facts-{entities}"), replace_rows(spec.key))
+            return states.groupBy("refresh").agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(dated).alias("rows_out"))
+
+        built("dim_date", dim_date)
+        built("dim_patient", dim_patient)
+        built("fact_claims", lambda: facts("claims", "claim_date", gold.fact_claims))
+        built("fact_encounters", lambda: facts("encounters", "admit_date", gold.fact_encounters))
+
+
+def states_at_refreshes(rows: DataFrame, key: str) -> DataFrame:
+    """Per key and ``refresh`` that brought rows of it, the latest arrival until then.
+
+    A key has at most one row for each refresh in the window, however many rows it had.
+    """
+    values = [c for c in rows.columns if c not in (key, "refresh", *ARRIVAL)]
+    last = rows.groupBy(key, "refresh").agg(F.max(F.struct(*ARRIVAL, *values)).alias("last"))
+    so_far = F.max("last").over(Window.partitionBy(key).orderBy("refresh"))
+    return last.withColumn("last", so_far).select(key, "refresh", "last.*")
+
+
+def _per_batch(files: DataFrame) -> DataFrame:
+    """An extract step's counts per batch from those per file; a file that was not loaded fails its batch's step."""
+    errors = F.lit(None).cast("string")
+    if "error_message" in files.columns:
+        errors = F.min(F.when(F.col("status") != "SUCCESS", F.concat("source_file", F.lit(": "), "error_message")))
+    return files.groupBy("batch_date").agg(
+        F.sum("rows_read").alias("rows_in"), F.sum("rows_inserted").alias("rows_out"), F.lit(0).alias("rows_rejected"), errors.alias("error_message")
+    )
 
 
 FILE_LOG_SCHEMA = T.StructType(
     [
+        T.StructField("file_log_id", T.LongType(), False),
         T.StructField("source_file", T.StringType(), False),
+        T.StructField("batch_date", T.DateType(), True),
         T.StructField("entity", T.StringType(), True),
         T.StructField("status", T.StringType(), False),
         T.StructField("rows_read", T.LongType(), True),
@@ -428,12 +367,17 @@ _ENTITY_PATTERN = r"(patients|claims|encounters)[^/]*\.csv$"
 _BATCH_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$"
 
 
+def _entity(path: str) -> str | None:
+    """The feed that a landing file belongs to by its name."""
+    return m.group(1) if (m := re.search(_ENTITY_PATTERN, path)) else None
+
+
 def ingest_landing(
     spark: SparkSession,
     root: str,
     expected: Sequence[str],
     tables: Tables,
-    run_id: str,
+    run_id: str | Column,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Load each expected landing file into its Bronze table, all or nothing per file.
@@ -445,7 +389,7 @@ def ingest_landing(
     started = dt.datetime.now(dt.timezone.utc)
     manifest = {r.path: r for r in landing_manifest(spark, root, expected).collect()}
     qualified = qualified_root(spark, root)
-    entity_of = {p: (m.group(1) if (m := re.search(_ENTITY_PATTERN, p)) else None) for p in expected}
+    entity_of = {p: _entity(p) for p in expected}
 
     outcomes: dict[str, dict] = {}
     for name, spec in FEEDS.items():
@@ -487,6 +431,9 @@ def ingest_landing(
         status = "SUCCESS" if o["error"] is None else "FAILED"
         chunks = -(-o["rows_read"] // chunk_rows)
         rows.append((p, entity, status, o["rows_read"], o["inserted"], chunks, m.size_bytes, o["error"], started, finished))
+    dates = [dt.date.fromisoformat(m.group(1)) if (m := re.search(_BATCH_PATTERN, row[0])) else None for row in rows]
+    rows = [(uuid.uuid4().int >> 65, row[0], date, *row[1:]) for row, date in zip(rows, dates)]
     log = spark.createDataFrame(rows, FILE_LOG_SCHEMA)
-    log.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(tables.audit("file_log"))
+    # The run holds its batch date.
+    log.withColumn("run_id", F.lit(run_id)).drop("batch_date").write.mode("append").parquet(tables.audit("file_log"))
     return log

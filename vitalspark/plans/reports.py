@@ -23,7 +23,8 @@ from ..operators.merge import attribute_hash, versions_at
 from ..schemas import CLAIMS, ENCOUNTERS, PATIENT_TRACKED, PATIENTS, SILVER_PATIENT_COLUMNS, FeedSpec
 from ..session import new_folder
 from ..sources.feeds import read_table
-from .pipeline import Tables, quarantine_rows
+from .pipeline import quarantine_rows
+from .pipeline_tables import Tables
 from .warehouse import Warehouse
 
 CURRENT_COLUMNS = ("patient_id", *PATIENT_TRACKED, "effective_from")

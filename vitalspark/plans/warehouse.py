@@ -27,6 +27,12 @@ from ..schemas import CLAIMS, ENCOUNTERS, FEEDS, PATIENT_TRACKED, PATIENTS, SILV
 from ..sources.feeds import LazyTables
 
 
+def patient_observations(valid: DataFrame) -> DataFrame:
+    """Per batch, the last valid row of each patient, stamped with the batch's run time."""
+    last = keep_last(valid.select(*ARRIVAL, *PATIENTS.columns), [PATIENTS.key, "batch_date"], ["source_file", "line_no"])
+    return last.select(PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED, "source_file", "line_no")
+
+
 class Warehouse:
     """Lazy layers built from the three feed DataFrames."""
 
@@ -88,12 +94,7 @@ class Warehouse:
         )
 
     def patient_observations(self) -> DataFrame:
-        """Per batch, the last valid row of each patient, stamped with the batch's run time."""
-        rows = self.valid("patients").select(*ARRIVAL, *PATIENTS.columns)
-        last = keep_last(rows, [PATIENTS.key, "batch_date"], ["source_file", "line_no"])
-        return last.select(
-            PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED, "source_file", "line_no"
-        )
+        return patient_observations(self.valid("patients"))
 
     @cached_property
     def patient_history(self) -> DataFrame:

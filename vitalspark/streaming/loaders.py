@@ -13,7 +13,6 @@ nothing, which makes the tables exactly-once across restarts.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +23,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import batch_run_time
 from ..operators.bronze import bronze_rows
 from ..operators.contracts import CONTRACTS, encounter_preclean
-from ..operators.dedup import keep_last
-from ..operators.merge import ARRIVAL, history_merge, upsert
+from ..operators.merge import ARRIVAL, upsert
 from ..operators.validation import validate
-from ..plans.pipeline import Tables, load_bronze, quarantine_rows
-from ..schemas import ENCOUNTERS, PATIENT_TRACKED, PATIENTS, FeedSpec
-from ..sources.tables import has_committed, read_latest, write_version
+from ..plans.members import apply_observations
+from ..plans.pipeline import load_bronze, quarantine_rows, write_quarantine
+from ..plans.pipeline_tables import Tables, work_table
+from ..plans.warehouse import patient_observations
+from ..schemas import ENCOUNTERS, PATIENTS, FeedSpec
+from ..sources.buckets import merge_buckets, read_buckets
+from ..sources.tables import has_committed
 
 
 def feed_schema(spec: FeedSpec) -> T.StructType:
@@ -81,29 +83,23 @@ def _validated(batch: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def _quarantine(checked: DataFrame, spec: FeedSpec, tables: Tables, batch_id: int) -> None:
-    """Append a micro-batch's rejected rows once: a replay finds the committed folder and skips."""
-    folder = f"{tables.audit('quarantine')}/{spec.entities}"
-    prefix = f"micro_batch={batch_id:08d}-"
-    if has_committed(checked.sparkSession, folder, prefix):
-        return
-    at = dt.datetime.now(dt.timezone.utc)
-    rows = quarantine_rows(checked, spec, f"stream-{spec.entities}-{batch_id}", at).drop("batch_date")
-    rows.write.mode("errorifexists").parquet(f"{folder}/{prefix}{uuid.uuid4().hex[:8]}")
+    """Add a micro-batch's rejected rows once: a replay finds the committed folder and skips."""
+    load = f"stream-{spec.entities}-{batch_id:08d}"
+    if not has_committed(checked.sparkSession, tables.audit("quarantine"), f"load={load}-"):
+        at = dt.datetime.now(dt.timezone.utc)
+        write_quarantine(quarantine_rows(checked, spec, f"stream-{spec.entities}-{batch_id}", at), tables, load)
 
 
 def start_upsert_stream(stream: DataFrame, spec: FeedSpec, tables: Tables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate each micro-batch and merge its valid rows into the keyed Silver table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = _validated(batch, spec).persist()
+        checked = work_table(tables, _validated(batch, spec), "micro-batch")
         _quarantine(checked, spec, tables, batch_id)
         rows = checked.filter("is_valid").select(*ARRIVAL, *spec.columns)
         if spec is ENCOUNTERS:
             rows = rows.withColumn("length_of_stay_days", F.datediff("discharge_date", "admit_date"))
-        path = tables.silver(spec.entities)
-        write_version(upsert(read_latest(spark, path), rows, spec.key), path)
-        checked.unpersist()
+        merge_buckets(tables.silver(spec.entities), spec.key, rows, lambda stored, new: upsert(stored, new, spec.key))
 
     return _run(stream, apply, checkpoint, available_now)
 
@@ -112,21 +108,14 @@ def start_history_stream(stream: DataFrame, tables: Tables, checkpoint: str, ava
     """Validate each micro-batch of patient rows and apply it to the versioned history."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = _validated(batch, PATIENTS).persist()
+        checked = work_table(tables, _validated(batch, PATIENTS), "micro-batch")
         _quarantine(checked, PATIENTS, tables, batch_id)
-        rows = checked.filter("is_valid").select(*ARRIVAL, *PATIENTS.columns)
-        obs = keep_last(rows, [PATIENTS.key, "batch_date"], ["source_file", "line_no"]).select(
-            PATIENTS.key, batch_run_time("batch_date").alias("effective_from"), *PATIENT_TRACKED, "source_file", "line_no"
-        )
-        path = tables.silver("patients")
-        write_version(history_merge(read_latest(spark, path), obs, PATIENTS.key, PATIENT_TRACKED), path)
-        checked.unpersist()
+        apply_observations(tables, patient_observations(checked.filter("is_valid")))
 
     return _run(stream, apply, checkpoint, available_now)
 
 
 def keyed_table(spark: SparkSession, tables: Tables, name: str, columns: tuple[str, ...]) -> DataFrame:
     """The stored keyed Silver table in its reporting layout."""
-    df = read_latest(spark, tables.silver(name))
+    df = read_buckets(spark, tables.silver(name))
     return df.withColumn("updated_at", batch_run_time("batch_date")).select(*columns)
