@@ -29,3 +29,7 @@ def test_held_out_texts_and_odd_rows(spark):
 def test_without_labels_every_text_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.fit(docs)).first().lang_pred == "und"
+
+
+def test_number_signs_are_no_letters():
+    assert not language.has_letter("½ ² Ⅷ 12_") and language.has_letter("12 ß")

@@ -50,3 +50,12 @@ def test_scores_equal_plain_counts(spark, monkeypatch, frequent):
             for w in own
         )
         assert math.isclose(r.base_score, base, abs_tol=1e-9) and math.isclose(r.score, model, rel_tol=1e-9)
+
+
+def test_rows_keep_their_scores_after_a_shuffle(spark):
+    """Rows whose order changes from one reading to the next, with columns named like those used inside."""
+    rows = [(i, f"word{i % 50} " * (i % 7 + 1), i, str(i)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row bigint, kept string").repartition(7).dropDuplicates(["doc_id"])
+    scored = lm.score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), train=F.lit(True)).collect()
+    assert len(scored) == 2000
+    assert all(r.n_tokens == r.doc_id % 7 + 2 and r.row == r.doc_id and r.kept == str(r.doc_id) for r in scored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from vitalspark.llm import toxicity
 
@@ -60,3 +61,10 @@ def test_without_toxic_labels_all_scores_are_zero(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     lexicon = toxicity.fit(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs, lexicon).first().score == 0
+
+
+def test_long_text_of_hits_takes_linear_time():
+    lexicon = toxicity.Lexicon({"grimble": [0.9, 0.5, 0.5]})  # a made-up word
+    start = time.monotonic()
+    assert lexicon.score("grimble " * 100_000) > 0.99
+    assert time.monotonic() - start < 20

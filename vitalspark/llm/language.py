@@ -8,7 +8,6 @@ texts (the Nyström approximation). A batch of texts is scored by one matrix pro
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,10 +21,14 @@ from vitalspark.llm.common import balanced_sample
 SLOTS = 1 << 16
 LONGEST = 4
 BATCH = 64
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; number signs such as ½ or Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 def spectrum(text: str) -> np.ndarray:
     """Which of ``SLOTS`` hashed n-grams of one to ``LONGEST`` bytes occur in the lower-cased text."""
     octets = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8).astype(np.uint32)
@@ -52,7 +55,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language and its score (0 to 1) per text; ``und`` and 0 for a text without a letter."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         for at in range(0, len(known), BATCH):
             part = known[at : at + BATCH]
             found = _unit(np.stack([spectrum(texts[i]) for i in part])) @ self.weights
@@ -73,7 +76,7 @@ def fit(
 
     @F.pandas_udf("binary")
     def bits(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.packbits(spectrum(t)).tobytes() if t and LETTER.search(t) else None)
+        return texts.map(lambda t: np.packbits(spectrum(t)).tobytes() if t and has_letter(t) else None)
 
     sample = balanced_sample(docs.select(doc_id, text, lang), doc_id, lang, per_language)
     rows = sorted((r[0], bytes(r[1])) for r in sample.select(lang, bits(text)).collect() if r[1] is not None)

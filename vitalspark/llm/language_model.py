@@ -16,6 +16,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
 
 from vitalspark.llm.common import stored
 
@@ -101,7 +102,10 @@ def score_texts(docs: DataFrame, model_path: str, train: Column, text: str = "te
     Words are counted over all documents. The frequent ones, whose number is bounded, are scored where
     the texts are read; only the others are shuffled to their counts, so no word is a hot key there.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    sums = ["n_tokens", "n_known", "base_score", "score"]
+    kept = [c for c in docs.columns if c not in (text, *sums, "train_tokens")]
+    # The other columns travel with the text, so that a row's number is never made twice.
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *kept).alias("kept"))
     lattice = Lattice(piece_scores(model_path))
     counts = docs.select(text, train.alias("train")).mapInArrow(_count, "word binary, c bigint, n bigint")
 
@@ -128,26 +132,32 @@ def score_texts(docs: DataFrame, model_path: str, train: Column, text: str = "te
         top = shared.value
         for batch in batches:
             found = []
-            for row, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for place, (row, body) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
                 tokens = Counter(_words(body.as_py()))
-                sums = [0, 0.0, 0.0]
+                totals = [0, 0.0, 0.0]
                 for word, n in tokens.items():
                     if (values := top.get(word)) is None:
-                        found.append((row, word, n, 0, 0, 0.0, 0.0))
+                        found.append((None, row, word, n, 0, 0, 0.0, 0.0))
                     else:
-                        sums = [s + n * v for s, v in zip(sums, values)]
-                found.append((row, None, 0, tokens.total(), *sums))
-            types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+                        totals = [s + n * v for s, v in zip(totals, values)]
+                found.append((place, row, None, 0, tokens.total(), *totals))
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
             for at in range(0, len(found), 200_000):
-                arrays = [pa.array(c, t) for c, t in zip(zip(*found[at : at + 200_000]), types)]
-                yield pa.RecordBatch.from_arrays(arrays, ["row", "word", "times", "n_tokens", "n_known", "base_score", "score"])
-
-    schema = "row bigint, word binary, times bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    parts = stored(rows.select("_row", text).mapInArrow(read, schema), "scored-words")
-    sums = ["n_tokens", "n_known", "base_score", "score"]
+                places, *arrays = [pa.array(c, t) for c, t in zip(zip(*found[at : at + 200_000]), types)]
+                yield pa.RecordBatch.from_arrays([batch.column(2).take(places), *arrays], names)
+
+    schema = StructType([StructField("kept", rows.schema["kept"].dataType)])
+    for name, kind in zip(["row", "word", "times", *sums], [LongType(), BinaryType(), LongType(), LongType(), LongType(), DoubleType(), DoubleType()]):
+        schema.add(name, kind)
+    names = schema.names
+    parts = stored(rows.mapInArrow(read, schema), "scored-words")
     rare = parts.where("word IS NOT NULL").select("row", "word", "times").join(scored, "word").select(
         "row", F.lit(0).cast("bigint").alias("n_tokens"), *[(F.col("times") * F.col(c)).alias(name) for c, name in zip(("known", "base", "model"), sums[1:])]
     )
-    whole = parts.where("word IS NULL").select("row", *sums).unionAll(rare).groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
-    kept = rows.drop(text, *sums, "train_tokens")
-    return kept.join(whole, F.col("_row") == F.col("row")).drop("_row", "row").withColumn("train_tokens", F.lit(trained).cast("bigint"))
+    rare = rare.groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in sums])
+    whole = parts.where("word IS NULL").join(rare, "row", "left")
+    return whole.select(
+        *[F.col("kept").getField(c).alias(c) for c in kept],
+        *[(F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))).alias(c) for c in sums],
+        F.lit(trained).cast("bigint").alias("train_tokens"),
+    )

@@ -66,7 +66,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document; a fifth of the labels is held out of the training."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", fold("doc_id", 5) == 0)
-    lexicon = toxicity.fit(docs.where("NOT held_out"), table(spark, folder, "labels"))
+    labels = table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    lexicon = toxicity.fit(docs.where("NOT held_out"), labels)
     scored = toxicity.score_toxicity(docs, lexicon)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -10,6 +10,7 @@ weighed by the words around it: more hits nearby raise it, quotation marks aroun
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -121,7 +122,7 @@ class Lexicon:
         places = [i for i, _, _ in hits]
         for i, term, edits in hits:
             weight = self.terms[term][edits]
-            near = sum(abs(i - j) <= WINDOW for j in places) - 1
+            near = bisect_right(places, i + WINDOW) - bisect_left(places, i - WINDOW) - 1
             around = words[max(0, i - WINDOW) : i + 1], words[i : i + WINDOW + 1]
             quoted = any(w[0] in QUOTES for w in around[0]) and any(w.rstrip(".,;:!?")[-1:] in QUOTES for w in around[1])
             clean *= 1 - min(0.99, weight * (1 + 0.1 * near) * (0.4 if quoted and not near else 1))

@@ -68,10 +68,10 @@ def judge_urls(
     possible = possible_members(keys, rules, "key", blocks)
     decided = (
         possible.join(rules, "key").groupBy("host", "path")
-        .agg(F.min(F.struct((-F.length("key")).alias("order"), F.col("key"), F.col("verdict"))).alias("found"))
+        .agg(F.min(F.struct((-F.length("key")).alias("order"), F.col("key"), F.col("verdict"))).alias("_decided"))
     )
     return (
         rows.drop("rule", "verdict").join(decided, ["host", "path"], "left")
-        .withColumns({"rule": F.col("found.key"), "verdict": F.coalesce("found.verdict", F.lit(unlisted))})
-        .drop("found")
+        .withColumns({"rule": F.col("_decided.key"), "verdict": F.coalesce("_decided.verdict", F.lit(unlisted))})
+        .drop("_decided")
     )

@@ -31,12 +31,21 @@ class Page(HTMLParser):
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
         self.parts, self.heading, self.links, self.hidden = [], [], [], []
-        self.feed(source)
+        # After the last end of a comment no other one ends: its mark is dropped, and what follows stays.
+        ended = source.rfind("-->") + 1
+        self.feed(source[:ended] + source[ended:].replace("<!--", ""))
         self.close()
         lines = (" ".join(line.split()) for line in "".join(self.parts).split("\n"))
         self.text = "\n".join(line for line in lines if line)
         self.title = " ".join("".join(self.heading).split())
 
+    def parse_marked_section(self, i, report=1):
+        """Sections of an unknown kind are skipped up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def handle_starttag(self, tag, attrs):
         if tag in HIDDEN:
             self.hidden.append(tag)
