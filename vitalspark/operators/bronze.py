@@ -50,19 +50,30 @@ def bronze_rows(feed: DataFrame, spec: FeedSpec, null_words: tuple[str, ...] = N
     return rows.select("batch_date", "source_file", "line_no", *spec.columns)
 
 
+def bronze_rows_with_extras(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """``bronze_rows`` of lines that also have a map of ``extra_columns``, whose values count as content."""
+    entries = F.transform(F.array_sort(F.map_entries("extra_columns")), lambda e: F.struct(e["key"].alias("key"), null_normalize(e["value"]).alias("value")))
+    values = [null_normalize(F.col(c)).alias(c) for c in spec.columns]
+    rows = lines.select("batch_date", "source_file", "line_no", *values, entries.alias("extras"))
+    rows = rows.groupBy("batch_date", "source_file", *spec.columns, "extras").agg(F.min("line_no").alias("line_no"))
+    rows = rows.withColumn("row_hash", named_content_hash(["source_file", *spec.columns, "extras"]))
+    return rows.select("batch_date", "source_file", "line_no", "row_hash", *spec.columns, F.map_from_entries("extras").alias("extra_columns"))
+
+
 def payload(spec: FeedSpec) -> Column:
     """The value columns as a map from column name to text, nulls kept."""
     return F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c))])
 
 
 def envelope(rows: DataFrame, spec: FeedSpec, run_id: str, ingested_at: Column) -> DataFrame:
-    """Bronze table layout: lineage, hash, payload map, run id and load time."""
+    """Bronze table layout: lineage, hash, payload map (unknown columns of the file included), run id and load time."""
+    values = F.map_concat(payload(spec), F.col("extra_columns")) if "extra_columns" in rows.columns else payload(spec)
     return rows.select(
         "batch_date",
         "source_file",
         "line_no",
         "row_hash",
-        payload(spec).alias("payload"),
+        values.alias("payload"),
         F.lit(run_id).alias("run_id"),
         ingested_at.alias("ingested_at"),
     )

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import batch_run_time
 from ..operators import gold
-from ..operators.bronze import bronze_rows, envelope, expand_payload, new_rows
+from ..operators.bronze import bronze_rows, bronze_rows_with_extras, envelope, expand_payload, new_rows
 from ..operators.contracts import CONTRACTS, encounter_preclean
 from ..operators.dedup import keep_last
 from ..operators.merge import ARRIVAL, upsert, versions_at
@@ -346,6 +346,29 @@ def _per_batch(files: DataFrame) -> DataFrame:
     )
 
 
+MOST_UNKNOWN_COLUMNS = 32
+
+
+def load_any_header(spark: SparkSession, root: str, paths: Sequence[str], spec: FeedSpec, tables: Tables, run_id: str) -> DataFrame:
+    """Load landing files whose senders reorder, add or drop columns into Bronze, and quarantine what breaks the contract.
+
+    Lines are bound by header name. Unknown columns never matter to the contract and stay in Bronze. A missing
+    column counts as null, so a file without a required one has only invalid lines. Files that were loaded
+    before add nothing. Returns the files' Bronze rows: null-normalised text, ``extra_columns`` and ``is_valid``.
+    """
+    base = qualified_root(spark, root)
+    lines = good_lines(scan_landing_csv(spark, [f"{base}/{p}" for p in paths], spec.columns, MOST_UNKNOWN_COLUMNS))
+    lines = lines.withColumn("source_file", relative_to(F.col("file_path"), base))
+    lines = lines.withColumn("batch_date", F.to_date(F.regexp_extract("source_file", _BATCH_PATTERN, 1)))
+    rows = work_table(tables, bronze_rows_with_extras(lines, spec), f"any-header-{spec.entities}")
+    now = dt.datetime.now(dt.timezone.utc)
+    fresh = envelope(new_rows(rows, read_bronze(spark, tables, spec)), spec, run_id, F.lit(now).cast("timestamp"))
+    fresh.hint("rebalance", "batch_date").write.mode("append").partitionBy("batch_date").parquet(tables.bronze(spec))
+    checked = validate(encounter_preclean(rows) if spec is ENCOUNTERS else rows, CONTRACTS[spec.entities])
+    write_quarantine(quarantine_rows(checked, spec, run_id, now), tables, f"{run_id}-{spec.entities}")
+    return checked.select("source_file", "line_no", *[F.col(f"raw_{c}").alias(c) for c in spec.columns], "extra_columns", "is_valid")
+
+
 FILE_LOG_SCHEMA = T.StructType(
     [
         T.StructField("file_log_id", T.LongType(), False),
