@@ -1,9 +1,10 @@
 """Mix sources to target sizes by entropy balancing.
 
 Each document gets a rate: how many copies of it the mix takes on average. Among all rates that give
-every source its target size and keep the mean size of its documents, those nearest to one copy each
-(in relative entropy) have the form exp(a + b * size), with ``a`` and ``b`` per source. They are the
-minimum of a convex function, found by Newton steps whose sums Spark computes over all documents.
+every source its target of words, those nearest to one copy each (in relative entropy) have the form
+exp(b * size), with ``b`` per source and no rate above the most copies allowed: a source that must grow
+repeats its long documents first, one that must shrink drops them first. ``b`` is where a convex function is
+least, found by Newton steps whose sums Spark computes over all documents.
 Rates are then rounded to whole copies from the longest documents down; what rounding leaves of a target
 is made up by all the shorter documents of its source.
 """
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from vitalspark.llm.common import WORD_PATTERN, stored
 
 MOST_COPIES = 3
-MOST_STEPS = 30
+MOST_STEPS = 60
+CLOSE_ENOUGH = 1e-4  # of a target; rounding to whole copies makes up for the rest
 DRAW_BITS, BIN_BITS = 40, 12
 
 
@@ -58,27 +60,36 @@ def _with(rows: DataFrame, per_source: DataFrame, *keys: str) -> DataFrame:
     return rows.join(right, same, "left").drop(*[f"_{k}" for k in names])
 
 
+def _rate(b: Column, x: Column) -> Column:
+    return F.exp(F.least(b * x, F.lit(math.log(MOST_COPIES))))
+
+
 def _balance(sizes: DataFrame, goals: DataFrame) -> DataFrame:
-    """``goals`` with ``mean`` size and the solution ``a, b`` per source, from documents counted by source and size."""
-    start = sizes.groupBy("source").agg(F.sum("n").alias("docs"), (F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
-    state = stored(_with(goals, start).withColumns({"a": F.lit(0.0), "b": F.lit(0.0), "moved": F.lit(1.0)}), "mix-state")
-    x, wanted = F.col("size") / F.col("mean"), F.try_divide("target", "source_size") * F.col("docs")
+    """``goals`` with ``mean`` size and the solution ``b`` per source, from documents counted by source and size.
+
+    Newton steps are kept between the highest ``b`` known to take too few words and the lowest that takes too many.
+    """
+    start = sizes.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
+    begin = {"b": F.lit(0.0), "low": F.lit(float("-inf")), "high": F.lit(float("inf")), "missed": F.lit(1.0)}
+    state = stored(_with(goals, start).withColumns(begin), "mix-state")
+    b, x = F.col("b"), F.col("size") / F.col("mean")
     for _ in range(MOST_STEPS):
-        rate = F.col("n") * F.exp(F.col("a") + F.col("b") * x)
-        sums = _with(sizes, state.select("source", "mean", "a", "b")).groupBy("source").agg(
-            F.sum(rate).alias("s0"), F.sum(rate * x).alias("s1"), F.sum(rate * x * x).alias("s2")
+        words = F.col("n") * F.col("size") * _rate(b, x)
+        sums = _with(sizes, state.select("source", "mean", "b")).groupBy("source").agg(
+            F.sum(words).alias("words"), F.sum(F.when(b * x < math.log(MOST_COPIES), words * x).otherwise(0.0)).alias("slope")
         )
-        miss0, miss1 = wanted - F.col("s0"), wanted - F.col("s1")
-        det = F.col("s0") * F.col("s2") - F.col("s1") * F.col("s1")
-        varied = det > 1e-9 * F.col("s0") * F.col("s2")  # else all sizes are equal, and ``a`` alone is enough
-        da = F.when(varied, (F.col("s2") * miss0 - F.col("s1") * miss1) / det).otherwise(miss0 / F.col("s0"))
-        db = F.when(varied, (F.col("s0") * miss1 - F.col("s1") * miss0) / det).otherwise(0.0)
-        new = {"a": F.col("a") + F.coalesce(da, F.lit(0.0)), "b": F.col("b") + F.coalesce(db, F.lit(0.0))}
-        moved = F.abs(F.coalesce(da, F.lit(0.0))) + F.abs(F.coalesce(db, F.lit(0.0)))
-        state = stored(_with(state, sums).withColumns(new | {"moved": moved}).select(*state.columns), "mix-state")
-        if (state.agg(F.max("moved")).first()[0] or 0) < 1e-7:
+        missing = F.coalesce(F.col("target") - F.col("words"), F.lit(0.0))
+        low, high = F.when(missing > 0, b).otherwise(F.col("low")), F.when(missing < 0, b).otherwise(F.col("high"))
+        step = F.coalesce(F.try_divide(missing, "slope"), F.signum(missing) * float("inf"))
+        farthest = 1 + F.abs(b)  # the first steps of a steep sum would go too far
+        newton = b + F.greatest(F.least(step, farthest), -farthest)
+        inside = (newton > low) & (newton < high)
+        moved = F.when(missing == 0, b).when(inside, newton).otherwise((low + high) / 2)
+        missed = F.coalesce(F.abs(F.try_divide(missing, "target")), F.lit(0.0))
+        state = stored(_with(state, sums).withColumns({"b": moved, "low": low, "high": high, "missed": missed}).select(*state.columns), "mix-state")
+        if (state.agg(F.max("missed")).first()[0] or 0) < CLOSE_ENOUGH:
             break
-    return state.drop("docs", "moved")
+    return state.drop("low", "high", "missed")
 
 
 def _dealt(sizes: pd.DataFrame) -> pd.DataFrame:
@@ -131,13 +142,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     drawn = stored(rows.select(F.col("_from").alias("source"), "size", F.col("_draw").alias("draw")), "mix-docs")
     sizes = stored(drawn.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-sizes")
     goals = stored(targets(drawn.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
-    rated = _with(sizes, _balance(sizes, goals)).withColumn("rate", F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
+    rated = _with(sizes, _balance(sizes, goals)).withColumn("rate", _rate(F.col("b"), F.col("size") / F.col("mean")))
     dealt = rated.select("source", "size", "n", "target", "rate").groupBy("source").applyInPandas(_dealt, "source string, size bigint, whole bigint, extra bigint")
     plan = stored(_limits(drawn, stored(dealt, "mix-dealt")), "mix-plan")
-    # Both tables are small beside the documents: a row for each source, and for each size that occurs in it.
     goals, plan = (t.select(*[F.col(c).alias(f"_{n}_{c}") for c in t.columns]) for n, t in (("goal", goals), ("plan", plan)))
-    found = rows.join(F.broadcast(goals), F.col("_from").eqNullSafe(F.col("_goal_source")), "left").join(
-        F.broadcast(plan), F.col("_from").eqNullSafe(F.col("_plan_source")) & (F.col("size") == F.col("_plan_size")), "left"
+    found = rows.join(goals, F.col("_from").eqNullSafe(F.col("_goal_source")), "left").join(
+        plan, F.col("_from").eqNullSafe(F.col("_plan_source")) & (F.col("size") == F.col("_plan_size")), "left"
     )
     copies = F.coalesce(F.col("_plan_whole") + F.when(F.col("_draw") <= F.col("_plan_limit"), 1).otherwise(0), F.lit(1))
     found = found.withColumns({"source_size": F.col("_goal_source_size"), "target": F.col("_goal_target"), "copies": copies.cast("int")})
