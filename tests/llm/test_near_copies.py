@@ -6,6 +6,8 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from vitalspark.llm import near_copies as n
 
@@ -63,8 +65,8 @@ def test_similar_pages_of_one_template_are_all_compared(spark):
     for i in range(80):
         own = [word() for _ in range(17)]
         texts += [" ".join(template + own)] + [" ".join(template + own[:-2] + [word()])] * (i < 10)
-    key, _, short, _ = n._signed(texts)
-    nodes = key.view(np.int64).tolist()
+    listed = next(n._list_runs([pa.record_batch({"text": texts})])).to_pydict()
+    nodes, short = listed["node"], listed["runs"]
     pairs = n._remaining_pairs(
         spark.createDataFrame(list(zip(nodes, map(bytearray, short))), "node long, runs binary"),
         spark.createDataFrame([(x, x) for x in nodes], "node long, group long"),
@@ -73,3 +75,18 @@ def test_similar_pages_of_one_template_are_all_compared(spark):
     similar = {frozenset(p) for p in combinations(nodes, 2) if len(sets[p[0]] & sets[p[1]]) >= 0.8 * len(sets[p[0]] | sets[p[1]])}
     found = {frozenset((r.a, r.b)) for r in pairs}
     assert len(similar) == 10 and similar <= found and len(found) < 100
+
+
+def test_marks_keep_all_similar_sets_and_few_others():
+    rng = np.random.default_rng(2)
+    pairs = []
+    for size in [1, 2, 5, 40, 64, 65, 130, 500, 3000] * 20:
+        for drop in (0.0, 0.05, 0.1, 0.3, 1.0):
+            left = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32))
+            own = rng.integers(0, 1 << 32, int(drop * size), dtype=np.uint32)
+            pairs.append((left, np.unique(np.concatenate([left[len(own) :], own]))))
+    marks = [pd.Series([n.parity_marks(p[i]) for p in pairs]) for i in (0, 1)]
+    kept = n.can_be_similar.func(*marks, pd.Series([len(a) + len(b) for a, b in pairs]))
+    similar = [len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)) for a, b in pairs]
+    assert all(k for k, s in zip(kept, similar) if s) and 300 < sum(similar) < len(pairs)
+    assert sum(k and not s for k, s in zip(kept, similar)) < 0.02 * len(pairs)

@@ -11,6 +11,7 @@ from vitalspark.session import new_folder
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BITS_PER_KEY = 4
+FILTER_WORDS = 1 << 18, 1 << 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,11 +51,14 @@ def _bits(key: Column) -> Column:
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), [F.call_function("shiftleft", one, place) for place in places])
 
 
-def possible_members(rows: DataFrame, members: DataFrame, key: str, blocks: int = 1 << 16) -> DataFrame:
+def possible_members(rows: DataFrame, members: DataFrame, key: str, blocks: int | None = None) -> DataFrame:
     """The rows whose ``key`` may be among those of ``members``: all that are, and few others.
 
-    A blocked Bloom filter of ``blocks`` 64-bit words is broadcast, whatever the number of members.
+    A blocked Bloom filter of ``blocks`` 64-bit words is broadcast. By default there is a word for every eight
+    rows of ``members``, within ``FILTER_WORDS``, so the broadcast is bounded; beyond that, more other rows pass.
     """
+    if blocks is None:
+        blocks = min(max(FILTER_WORDS[0], 1 << (members.count() // 8).bit_length()), FILTER_WORDS[1])
     block = F.pmod(F.xxhash64(F.col(key)), F.lit(blocks))
     words = members.groupBy(block.alias("_block")).agg(F.bit_or(_bits(F.col(key))).alias("_word"))
     joined = rows.withColumn("_block", block).join(F.broadcast(words), "_block")

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BooleanType, DoubleType
 
 from vitalspark.llm.common import possible_members, stored
 
@@ -32,7 +32,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-ROW_SCHEMA = "row bigint, doc_id bigint, text_key bigint, bands array<bigint>, runs binary"
+ROW_SCHEMA = "row bigint, doc_id bigint, text_key bigint, bands array<bigint>"
+SET_SCHEMA = "node bigint, n int, marks binary, runs binary"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -100,35 +101,70 @@ def signatures(doc: np.ndarray, runs: np.ndarray, weights: np.ndarray, docs: int
     return winner.reshape(docs, REGISTERS)
 
 
-def _signed(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Per text: a hash of all its words, its bands' hashes, its sorted runs as 32-bit integers, and its number of words."""
-    doc, words = word_hashes(texts)
-    at, runs, counts = word_runs(doc, words, len(texts))
-    found = signatures(at, runs, 1 + np.log(counts), len(texts)).reshape(len(texts), BANDS, ROWS)
-    bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), BANDS)).copy()
-    for k in range(ROWS):
-        bands = mixed(bands * BASE + found[:, :, k])
-    n_words = np.bincount(doc, minlength=len(texts))
+def text_keys(doc: np.ndarray, words: np.ndarray, docs: int) -> pa.Array:
+    """A hash of each document's words in their order; null without words."""
+    n_words = np.bincount(doc, minlength=docs)
     order = np.arange(len(words)) - np.repeat(np.cumsum(n_words) - n_words, n_words)
-    key = np.zeros(len(texts), np.uint64)
+    key = np.zeros(docs, np.uint64)
     np.add.at(key, doc, mixed(words + order.astype(np.uint64) * BASE))
-    short, ends = (runs >> np.uint64(12)).astype("<u4"), np.cumsum(np.bincount(at, minlength=len(texts)))
-    return mixed(key), bands, [short[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)], n_words
+    return pa.array(mixed(key).view(np.int64), mask=n_words == 0)
+
+
+def parity_marks(runs: np.ndarray) -> bytes:
+    """One or two bits a run: whether an odd number of the runs falls on the bit.
+
+    Two sets' marks differ in at most as many bits as there are runs that only one of them has.
+    """
+    size = 1 << max(6, (len(runs) - 1).bit_length())
+    return np.packbits((np.bincount(runs & np.uint32(size - 1), minlength=size) & 1).astype(bool), bitorder="little").tobytes()
+
+
+def _in_parts(texts: list[str]) -> Iterator[np.ndarray]:
+    """The texts' places, in parts of about ``BYTES_AT_ONCE``."""
+    ends = np.cumsum([len(t) for t in texts]) // BYTES_AT_ONCE
+    return (part for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1) if len(part))
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["row", "doc_id", "text_key", "bands", "runs"]
+    """Each row with a hash of all its words and the hashes of its bands."""
     for batch in batches:
         texts = [t or "" for t in batch.column(2).to_pylist()]
-        ends = np.cumsum([len(t) for t in texts]) // BYTES_AT_ONCE
-        for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-            if not len(part):
-                continue
-            key, bands, runs, n_words = _signed([texts[i] for i in part])
+        for part in _in_parts(texts):
+            doc, words = word_hashes([texts[i] for i in part])
+            at, runs, counts = word_runs(doc, words, len(part))
+            found = signatures(at, runs, 1 + np.log(counts), len(part)).reshape(len(part), BANDS, ROWS)
+            bands = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(part), BANDS)).copy()
+            for k in range(ROWS):
+                bands = mixed(bands * BASE + found[:, :, k])
             rows, ids = (batch.column(c).slice(part[0], len(part)) for c in (0, 1))
-            key = pa.array(key.view(np.int64), mask=n_words == 0)
             lists = pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([rows, ids, key, lists, pa.array(runs, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([rows, ids, text_keys(doc, words, len(part)), lists], ["row", "doc_id", "text_key", "bands"])
+
+
+def _list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's node, number of runs, parity marks and sorted runs as 32-bit integers."""
+    for batch in batches:
+        texts = [t or "" for t in batch.column(0).to_pylist()]
+        for part in _in_parts(texts):
+            doc, words = word_hashes([texts[i] for i in part])
+            at, runs, _ = word_runs(doc, words, len(part))
+            sizes = np.bincount(at, minlength=len(part))
+            sets = np.split((runs >> np.uint64(12)).astype("<u4"), np.cumsum(sizes)[:-1])
+            arrays = [pa.array(sizes, pa.int32()), pa.array(map(parity_marks, sets), pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays([text_keys(doc, words, len(part)), *arrays], ["node", "n", "marks", "runs"])
+
+
+@F.pandas_udf(BooleanType())
+def can_be_similar(left: pd.Series, right: pd.Series, runs: pd.Series) -> pd.Series:
+    """Whether two sets with ``runs`` runs in all can be similar by their marks. True for all that are."""
+
+    def differing(a: bytes, b: bytes) -> int:
+        words = min(len(a), len(b)) // 8
+        a, b = (np.bitwise_xor.reduce(np.frombuffer(x, "<u8").reshape(-1, words), axis=0) for x in (a, b))
+        return int.from_bytes((a ^ b).tobytes(), "little").bit_count()
+
+    most = (1 - SIMILAR) / (1 + SIMILAR) * runs + 1e-6
+    return pd.Series([differing(a, b) for a, b in zip(left, right)], dtype=float) <= most
 
 
 @F.pandas_udf(DoubleType())
@@ -195,10 +231,10 @@ def _remaining_pairs(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
 
     Sets that first share a run at some place in their order share at most what follows it in either.
     """
-    rarest = _rarest_runs(stored(possible_members(sets, unsettled, "node", 1 << 18), "unsettled-runs"))
+    rarest = _rarest_runs(possible_members(sets, unsettled, "node"))
     entries = stored(rarest.join(unsettled, "node").select("node", "group", "n", F.posexplode("rarest").alias("place", "run")), "rarest-runs")
     shared = stored(entries.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("run"), "shared-runs")
-    entries = stored(possible_members(entries, shared, "run", 1 << 18).join(shared, "run").select("run", "node", "group", "n", (F.col("n") - F.col("place")).alias("rest")), "shared-entries")
+    entries = stored(possible_members(entries, shared, "run").join(shared, "run").select("run", "node", "group", "n", (F.col("n") - F.col("place")).alias("rest")), "shared-entries")
     left, right = (entries.select("run", *[F.col(c).alias(f"{c}_{n}") for c in ("node", "group", "n", "rest")]) for n in "ab")
     needed = SIMILAR / (1 + SIMILAR) * (F.col("n_a") + F.col("n_b")) - 1e-6
     possible = (F.col("group_a") < F.col("group_b")) & (F.least("rest_a", "rest_b") >= needed)
@@ -207,13 +243,18 @@ def _remaining_pairs(sets: DataFrame, unsettled: DataFrame) -> DataFrame:
     )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a, b, ga, gb``) as ``b, ga, gb`` and whether they are ``linked``. Only the sets of these pairs are shuffled."""
-    left, right = (
-        possible_members(sets.select(F.col("node").alias(n), F.col("runs").alias(f"runs_{n}")), pairs, n, 1 << 18) for n in "ab"
-    )
-    similar = similarity("runs_a", "runs_b") >= SIMILAR
-    return stored(pairs.join(left, "a").join(right, "b").select("b", "ga", "gb", similar.alias("linked")), "compared")
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The groups (``a, b``) of those ``pairs`` (``a, b, ga, gb``) that are similar.
+
+    Marks of one or two bits a run rule out nearly all others, so only the sets of near pairs are shuffled.
+    """
+    left, right = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "marks")]) for side in "ab")
+    marked = pairs.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
+    marked = marked.where(F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b") - 1e-6)
+    near = stored(marked.where(can_be_similar("marks_a", "marks_b", F.col("n_a") + F.col("n_b"))).select("a", "b", "ga", "gb"), "near-pairs")
+    left, right = (possible_members(sets.select(F.col("node").alias(side), F.col("runs").alias(f"runs_{side}")), near, side) for side in "ab")
+    similar = near.join(left, "a").join(right, "b").where(similarity("runs_a", "runs_b") >= SIMILAR)
+    return stored(similar.select(F.col("ga").alias("a"), F.col("gb").alias("b")), "similar")
 
 
 def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -257,19 +298,20 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def _row_groups(rows: DataFrame) -> DataFrame:
-    """The groups of ``rows`` (``row, doc_id, text``), with each one's ``row`` and whether it ``is_first`` in its group."""
+    """The groups of ``rows`` (``row, doc_id, text``), with each one's ``row`` and whether it ``is_first`` in its group.
+
+    The texts are read twice: for the signatures of all, then for the sets of those that share a bucket.
+    """
     signed = stored(rows.mapInArrow(_sign, ROW_SCHEMA), "signatures")
-    firsts = stored(signed.where("text_key IS NOT NULL").groupBy("text_key").agg(F.min("row").alias("row")).select("row"), "firsts")
-    buckets = signed.select("row", F.col("text_key").alias("node"), F.explode("bands").alias("bucket")).join(firsts, "row", "left_semi")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(buckets.join(shared, "bucket"), "buckets")
+    buckets = signed.where("text_key IS NOT NULL").select(F.col("text_key").alias("node"), F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = stored(shared.select("bucket"), "shared-buckets")
+    buckets = stored(possible_members(buckets, shared, "bucket").distinct().join(shared, "bucket"), "bucket-nodes")
+    buckets = stored(buckets.join(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), "bucket"), "buckets")
     # The nodes that share the most buckets with others lie in the middle of their group, and are centres first.
     nodes = stored(buckets.groupBy("node").agg((-F.sum("n")).alias("rank"), F.col("node").alias("group")), "nodes")
-    buckets = buckets.select("node", "bucket")
-    # Only the sets of nodes in shared buckets are shuffled.
-    compared_rows = stored(signed.select("row", F.col("text_key").alias("node")).join(firsts, "row", "left_semi").join(nodes, "node", "left_semi"), "compared-rows")
-    sets = signed.select("row", F.col("text_key").alias("node"), "runs")
-    sets = stored(possible_members(sets, compared_rows, "row", 1 << 18).join(compared_rows.select("row"), "row").drop("row"), "runs")
+    sets = possible_members(rows.select("text").mapInArrow(_list_runs, SET_SCHEMA), nodes, "node")
+    sets = stored(sets.groupBy("node").agg(F.first(F.struct("n", "marks", "runs")).alias("s")).select("node", "s.*"), "runs")
     while True:
         grouped = buckets.join(nodes, "node")
         centres = grouped.groupBy("bucket").agg(
@@ -278,26 +320,29 @@ def _row_groups(rows: DataFrame) -> DataFrame:
         pairs = stored(grouped.join(centres, "bucket").where("group != centre_group").groupBy(F.col("node").alias("a"), F.col("centre").alias("b")).agg(
             F.first("group").alias("ga"), F.first("centre_group").alias("gb")
         ), "pairs")
-        compared = _compared(pairs, sets)
-        share = compared.agg(F.avg(F.col("linked").cast("int"))).first()[0]
-        if not share:
+        links = _links(pairs, sets)
+        n_links, n_pairs = links.count(), pairs.count()
+        # A bucket of two nodes is settled by its one comparison.
+        buckets = buckets.where("n > 2")
+        if not n_links:
             break
-        links = compared.where("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")).distinct()
-        used = compared.select(F.col("b").alias("node")).distinct().withColumn("used", F.lit(True))
+        used = pairs.select(F.col("b").alias("node")).distinct().withColumn("used", F.lit(True))
         nodes = nodes.join(used, "node", "left").withColumn("rank", F.when(F.col("used"), F.abs("rank")).otherwise(F.col("rank"))).drop("used")
-        nodes = stored(_joined(nodes, links), "nodes")
-        if share < WORTH_A_PASS:
+        nodes = stored(_joined(nodes, links.distinct()), "nodes")
+        if n_links < WORTH_A_PASS * n_pairs:
             break
-    if share is not None:
+    if n_pairs:
         grouped = buckets.join(nodes, "node")
         several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("bucket")
         unsettled = stored(grouped.join(several, "bucket").select("node", "group").distinct(), "unsettled")
-        links = _compared(stored(_remaining_pairs(sets, unsettled), "pairs"), sets).where("linked").select(F.col("ga").alias("a"), F.col("gb").alias("b")).distinct()
+        links = _links(stored(_remaining_pairs(sets, unsettled), "pairs"), sets).distinct()
         if not links.isEmpty():
             nodes = stored(_joined(nodes, links), "nodes")
     member = signed.select("row", "doc_id", F.col("text_key").alias("node")).join(nodes.select("node", "group"), "node", "left")
     member = member.select("row", "doc_id", F.coalesce("group", "node").alias("group"))
     sizes = member.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    # Stored on its own, so that the join below can split a group that holds a large part of all rows.
+    sizes = stored(sizes.where("copies > 1"), "sizes")
     return member.join(sizes, "group", "left").select(
         "row",
         "doc_id",
