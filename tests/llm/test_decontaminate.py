@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -55,7 +56,18 @@ def test_matches_equal_a_plain_search(spark):
 
 def test_alignment_gives_the_place():
     item, region = (np.frombuffer(x, np.uint8) for x in (b"abcdefghij", b"xxabcdXefghijyy"))
-    assert d.align(item, region, 2) == (2, 13, 1)
+    assert d.align(item, region, -2, 6, 2) == (2, 13, 1)
+    assert d.align(item, np.frombuffer(b"xxabcdefg", np.uint8), -2, 6, 3) == (2, 9, 3)
+    assert d.align(item, region, 4, 6, 1) is None
+
+
+def test_repeated_letters_need_little_memory():
+    items = d.Items([(1, "a" * 1000), (2, "a" * 500 + "b" * 500)])
+    tracemalloc.start()
+    found = items.matches("a" * 10_000 + "b" * 480)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {(key, edits) for key, _, _, edits in found} == {(1, 0), (2, 20)} and peak < 150 << 20
 
 
 def test_no_items(spark):

@@ -23,6 +23,7 @@ EDIT_SHARE = 0.08
 FLAG_BITS = 22
 TEXT_BYTES = 1 << 21
 ITEM_BYTES = 1 << 23
+PAIRS_AT_ONCE = 1 << 19
 
 # Each byte as it is compared: A-Z lower-cased, ASCII punctuation and white space as a space.
 FOLDED = np.array(
@@ -53,27 +54,33 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FLAG_BITS)
 
 
-def align(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int, int] | None:
-    """The part of ``region`` nearest to ``item``: its begin, end and edit distance, or None beyond ``most`` edits.
+def align(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
+    """The part of ``text`` nearest to ``item``: its begin, end and edit distance, or None beyond ``most`` edits.
 
-    One row of the alignment table is held for each item byte; its width is that of the region, which is
-    the item's length plus the band's.
+    Only the diagonals ``low`` to ``high`` (place in the text less place in the item) are filled, so memory and
+    time for an item byte grow with the edits allowed, not with the item or the text.
     """
-    if (at := region.tobytes().find(item.tobytes())) >= 0:
-        return at, at + len(item), 0
-    steps = np.arange(len(region) + 1)
-    cost, begin = np.zeros(len(steps), np.int64), steps.copy()
-    scale = len(steps) + 1
+    width = high - low + 1
+    begin, end = max(0, low), min(len(text), high + len(item))
+    if (at := text[begin:end].tobytes().find(item.tobytes())) >= 0:
+        return begin + at, begin + at + len(item), 0
+    # Places outside the text match no byte: they cost an edit, as leaving out the item's byte does.
+    beside = np.full(len(item) + width, -1, np.int16)
+    beside[begin - low : end - low] = text[begin:end]
+    steps, scale = np.arange(width), width + 1
+    cost, first = np.zeros(width, np.int64), steps
     for i, byte in enumerate(item):
-        change = np.concatenate([[cost[0] + 1], cost[:-1] + (region != byte)])
-        source = np.concatenate([[begin[0]], begin[:-1]])
-        drop = cost + 1 < change
-        change, source = np.where(drop, cost + 1, change), np.where(drop, begin, source)
-        # An inserted region byte costs one more than its left neighbour: a running minimum along the row.
+        change, source = cost + (beside[i : i + width] != byte), first
+        left_out = np.append(cost[1:] + 1, len(item) + 1)
+        fewer = left_out < change
+        change, source = np.where(fewer, left_out, change), np.where(fewer, np.append(first[1:], 0), source)
+        # An inserted text byte costs one more than its left neighbour: a running minimum along the row.
         best = np.minimum.accumulate((change - steps) * scale + source)
-        cost, begin = best // scale + steps, best % scale
-    end = int(cost.argmin())
-    return (int(begin[end]), end, int(cost[end])) if cost[end] <= most else None
+        cost, first = best // scale + steps, best % scale
+        if cost.min() > most:
+            return None
+    last = int(cost.argmin())
+    return max(0, low + int(first[last])), min(len(text), low + last + len(item)), int(cost[last])
 
 
 class Items:
@@ -94,6 +101,26 @@ class Items:
         self.flags = np.zeros(1 << FLAG_BITS, bool)
         self.flags[_slots(self.codes)] = True
 
+    def _shared(self, at: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of an item and a band of diagonals, and how many q-grams the text shares with the item there.
+
+        ``at`` are places in the text, ``row`` the q-grams found there. Pairs of places are counted in pieces, so
+        that a q-gram repeated in both texts doesn't need memory for all of them at once.
+        """
+        times, keys, counts = self.times[row], [], []
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(times) // PAIRS_AT_ONCE)) + 1):
+            n = times[part]
+            of = np.repeat(self.first[row[part]], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            item, diagonal = self.item[of], np.repeat(at[part], n) - self.place[of]
+            step = self.edits[item] + 1
+            band = (diagonal + length + len(self.flags)) // step  # positive; a region spreads over two steps at most
+            key = item * (1 << 42) + band
+            found = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+            keys.append(found[0])
+            counts.append(found[1])
+        every, place = np.unique(np.concatenate(keys), return_inverse=True)
+        return every, np.bincount(place, np.concatenate(counts)).astype(np.int64)
+
     def matches(self, text: str) -> list[tuple[int, int, int, int]]:
         """Item id, begin and end (in bytes of the folded text) and edits, the best region of each item found."""
         octets = folded(text)
@@ -104,22 +131,14 @@ class Items:
         at, row = at[same], row[same]
         if not len(at):
             return []
-        times = self.times[row]
-        of = np.repeat(self.first[row], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        item, diagonal = self.item[of], np.repeat(at, times) - self.place[of]
-        step = self.edits[item] + 1
-        band = (diagonal + len(octets) + len(self.flags)) // step  # positive; a region spreads over two steps at most
-        key = item * (1 << 42) + band
-        keys, counts = np.unique(np.concatenate([key, key - 1]), return_counts=True)
+        keys, counts = self._shared(at, row, len(octets))
         best: dict[int, tuple[int, int, int, int]] = {}
         for k in np.flatnonzero(counts >= self.needed[keys >> 42]):
             i, low = int(keys[k] >> 42), int(keys[k] & ((1 << 42) - 1))
             width, most = int(self.edits[i]) + 1, int(self.edits[i])
             start = low * width - len(octets) - len(self.flags)
-            begin = max(0, start - most)
-            region = octets[begin : max(0, start + 2 * width + most + len(self.texts[i]))]
-            if found := align(self.texts[i], region, most):
-                hit = (found[2], begin + found[0], begin + found[1], self.ids[i])
+            if found := align(self.texts[i], octets, start - most, start + 2 * width - 1 + most, most):
+                hit = (found[2], found[0], found[1], self.ids[i])
                 best[i] = min(best.get(i, hit), hit)
         return [(key, begin, end, edits) for edits, begin, end, key in best.values()]
 
