@@ -8,11 +8,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from vitalspark.operators.merge import ARRIVAL
 from vitalspark.plans.pipeline import read_bronze
 from vitalspark.plans.pipeline_tables import Tables
 from vitalspark.plans.warehouse import Warehouse
 from vitalspark.schemas import CLAIMS, PATIENTS, SILVER_CLAIM_COLUMNS
-from vitalspark.sources.buckets import read_buckets
+from vitalspark.sources.buckets import add_arrivals, read_buckets
 from vitalspark.streaming import loaders
 
 from .helpers import CLAIM, PATIENT, feed_frame, row_set
@@ -104,3 +105,20 @@ def test_history_stream_equals_batch_history(spark):
     wh = Warehouse(spark, {"patients": feed_frame(spark, PATIENTS, rows)})
     assert row_set(streamed.collect()) == row_set(wh.patient_history.collect())
     assert [r.plan_type for r in streamed.orderBy("effective_from").collect()] == ["HMO", "PPO", "HMO"]
+
+
+def test_an_arrival_is_stored_without_the_table_it_joins(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="stream-"))
+    table = tables.silver("claims")
+    for i, day in enumerate(DAYS):
+        add_arrivals(table, "claim_id", Warehouse(spark, {"claims": feed_frame(spark, CLAIMS, _claim_rows()[3 * i : 3 * i + 3])}).valid("claims").select(*ARRIVAL, *CLAIMS.columns))
+    assert [spark.read.parquet(f"{table}/v={v:08d}").count() for v in range(len(DAYS))] == [2] * len(DAYS)
+    assert {r.claim_id: r.batch_date for r in read_buckets(spark, table).collect()} == {"C1": DAYS[-1], **{f"N{i}": day for i, day in enumerate(DAYS)}}
+
+
+def test_many_small_files_make_few_micro_batches(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    feed_frame(spark, CLAIMS, _claim_rows() * 12).repartition(100).write.parquet(f"{root}/landing")
+    seen = []
+    loaders._run(loaders.feed_stream(spark, f"{root}/landing", CLAIMS), lambda batch, _: seen.append(batch.count()), f"{root}/checkpoint", True).awaitTermination()
+    assert seen == [144]

@@ -4,8 +4,8 @@ Feed rows arrive as files (each file one delivery of one landing file, with its
 lineage columns). The file source records which files each micro-batch read
 in the checkpoint location, so a stopped query resumes where it left off.
 Every micro-batch is applied with an idempotent merge: the Bronze append skips
-(batch_date, row_hash) pairs already stored, the keyed upserts keep the latest
-arrival per key, and the history merge opens no version for an observation it
+(batch_date, row_hash) pairs already stored, the keyed tables take their new rows
+as they are and give the latest arrival per key, and the history merge opens no version for an observation it
 already reflects. A micro-batch replayed after a failure therefore changes
 nothing, which makes the tables exactly-once across restarts.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import batch_run_time
 from ..operators.bronze import bronze_rows
 from ..operators.contracts import CONTRACTS, encounter_preclean
-from ..operators.merge import ARRIVAL, upsert
+from ..operators.merge import ARRIVAL
 from ..operators.validation import validate
 from ..plans.members import apply_observations
 from ..plans.pipeline import load_bronze, quarantine_rows, write_quarantine
 from ..plans.pipeline_tables import Tables, work_table
 from ..plans.warehouse import patient_observations
 from ..schemas import ENCOUNTERS, PATIENTS, FeedSpec
-from ..sources.buckets import merge_buckets, read_buckets
+from ..sources.buckets import add_arrivals, read_buckets
 from ..sources.tables import has_committed
 
 
@@ -45,17 +46,23 @@ def feed_schema(spec: FeedSpec) -> T.StructType:
     )
 
 
-def feed_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of feed rows from Parquet drops under ``landing``, oldest files first."""
+def feed_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_trigger: int | None = None, bytes_per_trigger: int = 1 << 29) -> DataFrame:
+    """Stream of feed rows from Parquet drops under ``landing``, oldest files first.
+
+    A micro-batch is limited by its bytes, so that many small files don't make many small batches, or by its
+    number of files when given.
+    """
     reader = spark.readStream.schema(feed_schema(spec))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(landing)
 
 
 def _run(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             apply(batch, batch_id)
         finally:
@@ -91,15 +98,18 @@ def _quarantine(checked: DataFrame, spec: FeedSpec, tables: Tables, batch_id: in
 
 
 def start_upsert_stream(stream: DataFrame, spec: FeedSpec, tables: Tables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Validate each micro-batch and merge its valid rows into the keyed Silver table."""
+    """Validate each micro-batch and add its valid rows to the keyed Silver table.
+
+    What is written grows with the rows that arrive, not with the table.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = work_table(tables, _validated(batch, spec), "micro-batch")
+        checked = _validated(batch, spec)
         _quarantine(checked, spec, tables, batch_id)
         rows = checked.filter("is_valid").select(*ARRIVAL, *spec.columns)
         if spec is ENCOUNTERS:
             rows = rows.withColumn("length_of_stay_days", F.datediff("discharge_date", "admit_date"))
-        merge_buckets(tables.silver(spec.entities), spec.key, rows, lambda stored, new: upsert(stored, new, spec.key))
+        add_arrivals(tables.silver(spec.entities), spec.key, rows)
 
     return _run(stream, apply, checkpoint, available_now)
 
