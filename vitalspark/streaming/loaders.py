@@ -28,7 +28,7 @@ from ..operators.merge import ARRIVAL
 from ..operators.validation import validate
 from ..plans.members import apply_observations
 from ..plans.pipeline import load_bronze, quarantine_rows, write_quarantine
-from ..plans.pipeline_tables import Tables, work_table
+from ..plans.pipeline_tables import Tables
 from ..plans.warehouse import patient_observations
 from ..schemas import ENCOUNTERS, PATIENTS, FeedSpec
 from ..sources.buckets import add_arrivals, read_buckets
@@ -118,7 +118,7 @@ def start_history_stream(stream: DataFrame, tables: Tables, checkpoint: str, ava
     """Validate each micro-batch of patient rows and apply it to the versioned history."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = work_table(tables, _validated(batch, PATIENTS), "micro-batch")
+        checked = _validated(batch, PATIENTS)
         _quarantine(checked, PATIENTS, tables, batch_id)
         apply_observations(tables, patient_observations(checked.filter("is_valid")))
 
