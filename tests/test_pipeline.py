@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from vitalspark.operators import audit
 from vitalspark.plans.pipeline import BatchJob, load_bronze, read_bronze
-from vitalspark.plans.pipeline_tables import Tables
+from vitalspark.plans.pipeline_tables import Tables, work_table
 from vitalspark.plans.run_log import run_log, step_log
 from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 
@@ -170,3 +171,20 @@ def test_landing_run_end_to_end(spark):
     assert [r.plan_type for r in history] == ["HMO", "PPO"]
     log = spark.read.parquet(tables.audit("file_log"))
     assert log.filter(F.col("status") == "MISSING").count() == 1
+
+
+def test_a_run_removes_its_work_tables_only(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    kept = work_table(tables, spark.range(3).toDF("n"), "kept")
+    BatchJob(spark, tables).run(_feeds(spark))
+    assert [p.name for p in Path(tables.root, "work").iterdir()] == [Path(tables.work[0]).name]
+    assert kept.count() == 3
+
+
+def test_one_batch_reads_only_its_own_bronze_files(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    load_bronze(spark, _feeds(spark)["claims"], CLAIMS, tables, "r1")
+    bronze = read_bronze(spark, tables, CLAIMS, [D2])
+    assert bronze.count() == 5 and {r.batch_date for r in bronze.collect()} == {D2}
+    assert all(f"batch_date={D2}" in f for f in bronze.inputFiles())
+    assert read_bronze(spark, tables, CLAIMS, [dt.date(2025, 1, 3)]).count() == 0
