@@ -111,3 +111,15 @@ def test_files_with_any_header_load(spark):
         assert all(r.claim_id == CLAIM["claim_id"] and r.claim_amount == CLAIM["claim_amount"] for r in found)
         bronze = read_bronze(spark, tables, CLAIMS).collect()
         assert len(bronze) == 5 and {r.payload.get("note") for r in bronze} == {None, "1", "2"}
+
+
+def test_lines_meet_their_header_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    _write(root)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scan = good_lines(scan_landing_csv(spark, [f"{qualified_root(spark, root)}/{p}" for p in FILES], ["a", "b"]))
+        assert "SortMergeJoin" not in scan._jdf.queryExecution().executedPlan().toString()
+        assert scan.count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
