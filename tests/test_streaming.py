@@ -122,3 +122,30 @@ def test_many_small_files_make_few_micro_batches(spark):
     seen = []
     loaders._run(loaders.feed_stream(spark, f"{root}/landing", CLAIMS), lambda batch, _: seen.append(batch.count()), f"{root}/checkpoint", True).awaitTermination()
     assert seen == [144]
+
+
+def test_repeated_lines_are_found_once_for_each_micro_batch(spark, monkeypatch):
+    calls, found = [], loaders.bronze_rows
+    monkeypatch.setattr(loaders, "bronze_rows", lambda *args: calls.append(1) or found(*args))
+    applied = []
+
+    class Writer:
+        """Applies one batch at once in place of a stream."""
+
+        def foreachBatch(self, each):
+            applied.append(each)
+            return self
+
+        def option(self, *_, **__):
+            return self
+
+        trigger = start = option
+
+    class Stream:
+        writeStream = Writer()
+
+    tables = Tables(tempfile.mkdtemp(prefix="stream-"))
+    loaders.start_upsert_stream(Stream(), CLAIMS, tables, "checkpoint")
+    applied[0](feed_frame(spark, CLAIMS, _claim_rows()), 0)
+    assert len(calls) == 1
+    assert read_buckets(spark, tables.silver("claims")).count() == 5

@@ -60,9 +60,13 @@ def feed_stream(spark: SparkSession, landing: str, spec: FeedSpec, files_per_tri
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> StreamingQuery:
+    """Start applying each micro-batch, kept as ``prepare`` makes it while ``apply`` reads it several times."""
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             apply(batch, batch_id)
         finally:
@@ -82,8 +86,7 @@ def start_bronze_stream(stream: DataFrame, spec: FeedSpec, tables: Tables, check
     return _run(stream, apply, checkpoint, available_now)
 
 
-def _validated(batch: DataFrame, spec: FeedSpec) -> DataFrame:
-    rows = bronze_rows(batch, spec)
+def _validated(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     if spec is ENCOUNTERS:
         rows = encounter_preclean(rows)
     return validate(rows, CONTRACTS[spec.entities])
@@ -103,26 +106,27 @@ def start_upsert_stream(stream: DataFrame, spec: FeedSpec, tables: Tables, check
     What is written grows with the rows that arrive, not with the table.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = _validated(batch, spec)
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        checked = _validated(rows, spec)
         _quarantine(checked, spec, tables, batch_id)
-        rows = checked.filter("is_valid").select(*ARRIVAL, *spec.columns)
+        valid = checked.filter("is_valid").select(*ARRIVAL, *spec.columns)
         if spec is ENCOUNTERS:
-            rows = rows.withColumn("length_of_stay_days", F.datediff("discharge_date", "admit_date"))
-        add_arrivals(tables.silver(spec.entities), spec.key, rows)
+            valid = valid.withColumn("length_of_stay_days", F.datediff("discharge_date", "admit_date"))
+        add_arrivals(tables.silver(spec.entities), spec.key, valid)
 
-    return _run(stream, apply, checkpoint, available_now)
+    # Repeated lines are found once, for the valid and the rejected rows.
+    return _run(stream, apply, checkpoint, available_now, lambda batch: bronze_rows(batch, spec))
 
 
 def start_history_stream(stream: DataFrame, tables: Tables, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate each micro-batch of patient rows and apply it to the versioned history."""
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        checked = _validated(batch, PATIENTS)
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        checked = _validated(rows, PATIENTS)
         _quarantine(checked, PATIENTS, tables, batch_id)
         apply_observations(tables, patient_observations(checked.filter("is_valid")))
 
-    return _run(stream, apply, checkpoint, available_now)
+    return _run(stream, apply, checkpoint, available_now, lambda batch: bronze_rows(batch, PATIENTS))
 
 
 def keyed_table(spark: SparkSession, tables: Tables, name: str, columns: tuple[str, ...]) -> DataFrame:
