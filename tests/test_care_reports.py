@@ -12,7 +12,7 @@ from vitalspark.plans import care_reports, jobs, reports
 from vitalspark.plans.warehouse import Warehouse
 from vitalspark.schemas import FEEDS
 
-from .helpers import row_set
+from .helpers import CLAIM, ENCOUNTER, PATIENT, feed_frame, row_set
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,22 @@ def test_backlog_names_the_next_valid_arrival(spark, small_folder, warehouse):
     assert row_set(care_reports.quarantine_backlog(spark, small_folder).collect()) == row_set(expected)
 
 
+def test_backlog_checks_the_feed_once(spark, tmp_path):
+    lines = {
+        "patients": [{**PATIENT, "gender": "?"}, PATIENT],
+        "claims": [{**CLAIM, "claim_id": None}, {**CLAIM, "claim_status": "?"}, {**CLAIM, "claim_id": "C2"}, CLAIM],
+        "encounters": [ENCOUNTER, {**ENCOUNTER, "admit_date": "?"}],
+    }
+    for name, spec in FEEDS.items():
+        feed_frame(spark, spec, lines[name]).write.parquet(f"{tmp_path}/{spec.table}.parquet")
+    backlog = care_reports.quarantine_backlog(spark, str(tmp_path))
+    # Rejected rows and the lines that may resolve them are stored by now; the feeds aren't read again.
+    assert backlog.inputFiles() and not [f for f in backlog.inputFiles() if str(tmp_path) in f]
+    day = dt.date(2025, 1, 1)
+    expected = [("patient", 1, day), ("claim", 1, None), ("claim", 2, day), ("encounter", 2, None)]
+    assert row_set(backlog.select("entity", "line_no", "resolved_batch").collect()) == row_set(expected)
+
+
 def test_enrollment_runs_on_through_every_month(spark, small_folder, warehouse):
     starts, approved = {}, {r.month: r.total_approved for r in monthly_cost_trend(warehouse.fact_claims).collect()}
     for v in warehouse.patient_history.collect():

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start
 from ..operators import analytics
 from ..operators.timeline import first_where, last_where, timelines
-from ..schemas import FEEDS
+from ..schemas import FEEDS, FeedSpec
+from ..session import new_folder
+from .pipeline_tables import Tables, work_table
 from .warehouse import Warehouse
 
 READMISSION_DAYS = 30
@@ -68,21 +70,29 @@ def readmissions(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFra
 
 def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected record with the batch that later brought a valid one of the same key; null while it is open."""
-    wh = Warehouse.from_folder(spark, folder)
-    parts = [resolved_records(wh.validated(name), spec.entity, spec.key) for name, spec in FEEDS.items()]
+    feeds, tables = Warehouse.from_folder(spark, folder).feeds, Tables(new_folder(spark, "warehouse"))
+    parts = [resolved_records(feeds[name], spec, tables) for name, spec in FEEDS.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def resolved_records(validated: DataFrame, entity: str, key: str) -> DataFrame:
+def resolved_records(feed: DataFrame, spec: FeedSpec, tables: Tables) -> DataFrame:
     """The rejected rows of one feed with the ``resolved_batch`` of the first valid row of their key that arrived after them.
 
-    Of a key's valid rows in one batch only the last to arrive matters. Records without a key are never joined.
+    The whole feed is checked once, for its rejected rows. These are stored, so that only lines of their keys are
+    checked again, for valid rows. Of a key's valid rows in one batch only the last to arrive matters. Records
+    without a key are never joined.
     """
     place = ["batch_date", "source_file", "line_no"]
-    rows = validated.select(F.lit(entity).alias("entity"), *place, F.col(f"raw_{key}").alias("record_key"), "is_valid")
-    rejected = rows.filter(~F.col("is_valid")).drop("is_valid")
+
+    def checked(lines: DataFrame) -> DataFrame:
+        return Warehouse(lines.sparkSession, {spec.entities: lines}).validated(spec.entities)
+
+    rejected = checked(feed).filter(~F.col("is_valid")).select(F.lit(spec.entity).alias("entity"), *place, F.col(f"raw_{spec.key}").alias("record_key"))
+    rejected = work_table(tables, rejected, f"rejected-{spec.entities}")
     keyed = rejected.filter("record_key IS NOT NULL")
-    valid = rows.filter("is_valid").join(keyed.select("record_key").distinct(), "record_key", "left_semi")
+    # Equal lines have equal keys, so every Bronze row of these keys can be told from their lines alone.
+    lines = feed.join(keyed.select(F.col("record_key").alias(spec.key)).distinct(), spec.key, "left_semi")
+    valid = checked(work_table(tables, lines, f"lines-{spec.entities}")).filter("is_valid").withColumnRenamed(spec.key, "record_key")
     last = valid.groupBy("record_key", "batch_date").agg(F.max(F.struct("source_file", "line_no")).alias("last")).select("record_key", "batch_date", "last.*")
     later = first_where(F.col("timeline"), lambda v: v > F.struct(*place))
     resolved = keyed.join(timelines(last, "record_key", place), "record_key", "left").withColumn("resolved_batch", later["batch_date"])
