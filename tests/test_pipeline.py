@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from vitalspark.operators import audit
+from vitalspark.operators.bronze import new_hashes
 from vitalspark.plans.pipeline import BatchJob, load_bronze, read_bronze
 from vitalspark.plans.pipeline_tables import Tables, work_table
 from vitalspark.plans.run_log import run_log, step_log
@@ -45,6 +46,17 @@ def test_reload_inserts_nothing(spark):
     assert read_bronze(spark, tables, CLAIMS).count() == 15
 
 
+def test_reload_shuffles_hashes_instead_of_lines(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    feed = _feeds(spark)["claims"]
+    load_bronze(spark, feed, CLAIMS, tables, "r1")
+    found = new_hashes(feed, CLAIMS, read_bronze(spark, tables, CLAIMS))
+    assert found.columns == ["batch_date", "digest"] and found.count() == 0
+    more = feed.unionByName(feed_frame(spark, CLAIMS, [{**CLAIM, "claim_id": c, "batch_date": D1, "line_no": n} for n, c in ((50, "N1"), (51, "N1"), (52, "N2"))]))
+    assert sum(r.rows_inserted for r in load_bronze(spark, more, CLAIMS, tables, "r2").collect()) == 2
+    assert {r.line_no for r in read_bronze(spark, tables, CLAIMS).where("run_id = 'r2'").collect()} == {50, 52}
+
+
 def test_run_builds_all_layers_and_rerun_changes_nothing(spark):
     tables = Tables(tempfile.mkdtemp(prefix="wh-"))
     job = BatchJob(spark, tables)
