@@ -84,3 +84,8 @@ def test_health_views_read_only_needed_columns(spark, small_folder):
     run_scan = [line for line in plan.split("\n") if "FileScan" in line and "run_log" in line][0]
     schema = run_scan.split("ReadSchema:")[1]
     assert "started_at" not in schema and "error_message" not in schema
+
+
+def test_cost_trend_merges_only_the_values_it_needs(spark, small_folder):
+    merges = [line for line in plan_of(R.monthly_cost_trend(spark, small_folder)).split("\n") if "partial_max(struct(" in line]
+    assert merges and not [line for line in merges if "diagnosis_code" in line or "provider_id" in line]

@@ -103,7 +103,7 @@ def resolved_records(feed: DataFrame, spec: FeedSpec, tables: Tables) -> DataFra
 def member_month_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """Members enrolled in every month up to the newest patient batch, and approved cost per enrolled member."""
     wh = Warehouse.from_folder(spark, folder)
-    return enrollment_by_month(wh.patient_history, F.lit(wh.patient_as_of).cast("date"), analytics.monthly_cost_trend(wh.fact_claims))
+    return enrollment_by_month(wh.patient_history, F.lit(wh.patient_as_of).cast("date"), analytics.monthly_cost_trend(wh.claim_costs()))
 
 
 def enrollment_by_month(history: DataFrame, last_day: Column, costs: DataFrame) -> DataFrame:
