@@ -89,3 +89,8 @@ def test_health_views_read_only_needed_columns(spark, small_folder):
 def test_cost_trend_merges_only_the_values_it_needs(spark, small_folder):
     merges = [line for line in plan_of(R.monthly_cost_trend(spark, small_folder)).split("\n") if "partial_max(struct(" in line]
     assert merges and not [line for line in merges if "diagnosis_code" in line or "provider_id" in line]
+
+
+def test_calendar_counts_read_stored_facts(spark, small_folder):
+    files = R.calendar_dropped_facts(spark, small_folder).inputFiles()
+    assert files and not [f for f in files if small_folder in f]
