@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators import audit
 from vitalspark.operators.bronze import new_hashes
-from vitalspark.plans.pipeline import BatchJob, load_bronze, read_bronze
-from vitalspark.plans.pipeline_tables import Tables, work_table
+from vitalspark.operators.dedup import keep_last
+from vitalspark.plans.pipeline import BatchJob, load_bronze, read_bronze, states_at_refreshes
+from vitalspark.plans.pipeline_tables import Tables, keyed_work_table, remove_work, work_table
 from vitalspark.plans.run_log import run_log, step_log
 from vitalspark.schemas import CLAIMS, ENCOUNTERS, PATIENTS
 
@@ -193,6 +194,19 @@ def test_a_run_removes_its_work_tables_only(spark):
     assert kept.count() == 3
 
 
+def test_rows_kept_by_key_reach_silver_and_gold_without_a_shuffle(spark):
+    tables = Tables(tempfile.mkdtemp(prefix="wh-"))
+    # Made-up arrivals: ten claims, each in six batches.
+    rows = spark.range(60).selectExpr("concat('C', id % 10) AS claim_id", "date_add(DATE'2025-01-01', CAST(id DIV 10 AS INT)) AS batch_date", "'f' AS source_file", "id AS line_no")
+    kept = keyed_work_table(tables, rows, "arrivals", "claim_id", 100_000)
+    states = states_at_refreshes(kept.withColumn("refresh", F.col("batch_date")), "claim_id")
+    for found, n in ((keep_last(kept, ["claim_id"], ["batch_date", "line_no"]), 10), (keep_last(states, ["claim_id"], ["refresh"]), 10), (states, 60)):
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == n
+    name = tables.keyed[tables.work[0]]
+    remove_work(spark, tables, 0)
+    assert not spark.catalog.tableExists(name) and not list(Path(tables.root, "work").iterdir())
+
+
 def test_one_batch_reads_only_its_own_bronze_files(spark):
     tables = Tables(tempfile.mkdtemp(prefix="wh-"))
     load_bronze(spark, _feeds(spark)["claims"], CLAIMS, tables, "r1")
